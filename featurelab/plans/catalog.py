@@ -1,15 +1,19 @@
-"""Reference SQL of each job that has one, by job name, for the jobs' own tests."""
+"""Jobs that carry reference SQL, by job name, for the jobs' own tests."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from featurelab.plans import audit, classes, comparison, distributions, ingest, logs, scores
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> DuckDB SQL over views named after the tables."""
+def with_reference_sql() -> dict[str, tuple[Callable, str]]:
+    """Job name -> (job function, DuckDB SQL over views named after the tables)."""
     out = {}
     for module in (classes, audit, distributions, comparison, scores, logs, ingest):
         for name in dir(module):
-            if name.endswith("_SQL") and not name.startswith("_") and name != "CLEAN_URLS_SQL_CTE":
-                out[name[:-4].lower()] = getattr(module, name)
+            if name.endswith("_SQL") and not name.startswith("_"):
+                job = getattr(module, name[:-4].lower(), None)
+                if callable(job):
+                    out[name[:-4].lower()] = (job, getattr(module, name))
     return out

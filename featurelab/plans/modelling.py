@@ -207,7 +207,7 @@ def _evaluate(predictions: DataFrame) -> dict:
 
 def _fit_predict(name: str, train: DataFrame, test: DataFrame, k: int, preset: str) -> DataFrame:
     if name == "LogisticRegression":
-        scored = models.fit_logistic(train).transform(test)
+        scored = models.fit_logistic(train, tol=1e-6).transform(test)
     elif name == "RandomForest":
         scored = models.fit_forest(train, 100, SEED).transform(test)
     else:

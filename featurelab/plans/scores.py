@@ -100,10 +100,10 @@ def latest_scores_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATEST_SCORES_UPSERT_SQL = """
-SELECT url_id, model, arg_max(run_id, (scored_at, run_id, score)) AS run_id,
-       arg_max(prediction, (scored_at, run_id, score))::SMALLINT AS prediction,
-       arg_max(score, (scored_at, run_id, score)) AS score, max(scored_at) AS scored_at
-FROM url_scores WHERE prediction IS NOT NULL GROUP BY url_id, model
+SELECT url_id, model, run_id, prediction::SMALLINT AS prediction, score, scored_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY url_id, model
+                               ORDER BY scored_at DESC, run_id DESC, score DESC NULLS LAST, prediction DESC) AS rn
+  FROM url_scores WHERE prediction IS NOT NULL) WHERE rn = 1
 """
 
 

@@ -12,18 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "version="
-
+from featurelab.sources.tables import hadoop_fs
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+_PREFIX = "version="
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of the table at ``path``, oldest first."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     found = []

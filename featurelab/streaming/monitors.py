@@ -13,16 +13,23 @@ from pyspark.sql import functions as F
 from featurelab.functions.numeric import label_name, round_half_away
 from featurelab.operators.evaluation import CELLS
 from featurelab.schema import ID, LABEL
-from featurelab.sources.tables import table_path
+from featurelab.sources.tables import is_folder, table_path
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of table ``name`` read as a stream, with the table's schema."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The Parquet files of table ``name`` read as a stream, with the table's schema.
+
+    A table stored as a folder streams every file added to it; a table stored as one file
+    streams that file from the table folder.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _publish(sink: str):
