@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.operators import runs as ops
 from featurelab.schema import MODEL_RUNS_SCHEMA
-from featurelab.session import work_dir
+from featurelab.session import fresh_path
 from featurelab.sources.merge import merge_into
 from featurelab.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def upsert_model_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     The log is merged twice; the second merge must change nothing.
     """
     log = _runs(spark, tables_dir).select(*[f.name for f in MODEL_RUNS_SCHEMA.fields])
-    path = f"{work_dir(spark)}/current_runs"
+    path = fresh_path(spark, "current_runs")
     merge_into(spark, path, log, ops.current_runs)
     return merge_into(spark, path, log, ops.current_runs)
 

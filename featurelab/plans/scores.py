@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurelab.operators import evaluation
 from featurelab.plans.shared import urls
 from featurelab.schema import URL_SCORES_SCHEMA
-from featurelab.session import work_dir
+from featurelab.session import fresh_path
 from featurelab.sources.merge import merge_into
 from featurelab.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def latest_scores_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     the returned table is the second merge's version.
     """
     scores = read_table(spark, tables_dir, "url_scores")
-    path = f"{work_dir(spark)}/current_predictions"
+    path = fresh_path(spark, "current_predictions")
     merge_into(spark, path, scores, evaluation.latest_predictions)
     return merge_into(spark, path, scores.select(*[f.name for f in URL_SCORES_SCHEMA.fields]),
                       evaluation.latest_predictions)
