@@ -140,18 +140,55 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "term string, coefficient double")
 
 
+_SPLITS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+
+
 def _split_scores(spark: SparkSession, mi: ModelInput, train_size: float, preset: str = "python"):
-    parts = split_rows(_scores(spark, mi), train_size, SEED, preset=preset)
-    parts = models.as_vectors(parts, array_col="scores")
-    train = parts.where(F.col("part") == "train").cache()
-    test = parts.where(F.col("part") == "test").cache()
-    return train, test
+    """Training and test rows of one split of the component scores, cached for the fits."""
+    key = (mi.scores_path, train_size, preset)
+    hit = _SPLITS.get(key)
+    if hit is None:
+        parts = split_rows(_scores(spark, mi), train_size, SEED, preset=preset)
+        parts = models.as_vectors(parts, array_col="scores")
+        hit = (parts.where(F.col("part") == "train").cache(), parts.where(F.col("part") == "test").cache())
+        _SPLITS[key] = hit
+    return hit
 
 
-def _forest_test_predictions(spark, mi, train_size=0.8, preset="python"):
+_FITS: dict[tuple, object] = {}
+
+
+def _fit(name: str, train: DataFrame, k: int, preset: str, gamma: float | None = None):
+    if name == "LogisticRegression":
+        return models.fit_logistic(train, tol=1e-6)
+    if name == "RandomForest":
+        return models.fit_forest(train, 100, SEED)
+    return models.fit_rbf_svm(train, k, gamma if gamma is not None else _svm_gamma(train, k, preset))
+
+
+def _predict(name: str, fitted, test: DataFrame) -> DataFrame:
+    scored = models.predict_rbf_svm(fitted, test) if name == "SVM" else fitted.transform(test)
+    return models.hard_predictions(scored, [ID, LABEL])
+
+
+def fitted_on_split(spark: SparkSession, mi: ModelInput, name: str, train_size: float, preset: str = "python"):
+    """The model ``name`` trained on one stratified split of the component scores, with the
+    split's test rows. A fit is made once per model input, split and preset and then reused,
+    so the grid, the single-model jobs and the report share their models."""
     train, test = _split_scores(spark, mi, train_size, preset)
-    forest = models.fit_forest(train, 100, SEED)
-    return forest, models.hard_predictions(forest.transform(test), [ID, LABEL])
+    key = (mi.scores_path, name, train_size, preset)
+    with _LOCK:
+        fitted = _FITS.get(key)
+        if fitted is None:
+            gamma = 1.0 / mi.k if (name == "SVM" and preset == "r") else None
+            fitted = _fit(name, train, mi.k, preset, gamma)
+            _FITS[key] = fitted
+    return fitted, train, test
+
+
+def _forest_test_predictions(spark, mi, train_size=0.8, preset="python"):
+    forest, _, test = fitted_on_split(spark, mi, "RandomForest", train_size, preset)
+    return forest, _predict("RandomForest", forest, test)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,9 +207,8 @@ def _svm_gamma(train: DataFrame, k: int, preset: str) -> float:
 def train_rbf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An RBF-kernel SVM trained on the 80/20 split's training scores; predictions for the test rows."""
     mi = model_input(spark, tables_dir)
-    train, test = _split_scores(spark, mi, 0.8)
-    fitted = models.fit_rbf_svm(train, mi.k, _svm_gamma(train, mi.k, "python"))
-    return models.hard_predictions(models.predict_rbf_svm(fitted, test), [ID, LABEL])
+    fitted, _, test = fitted_on_split(spark, mi, "SVM", 0.8)
+    return _predict("SVM", fitted, test)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,16 +241,6 @@ def _evaluate(predictions: DataFrame) -> dict:
     return {"tn": tn, "fp": fp, "fn": fn, "tp": tp}
 
 
-def _fit_predict(name: str, train: DataFrame, test: DataFrame, k: int, preset: str) -> DataFrame:
-    if name == "LogisticRegression":
-        scored = models.fit_logistic(train, tol=1e-6).transform(test)
-    elif name == "RandomForest":
-        scored = models.fit_forest(train, 100, SEED).transform(test)
-    else:
-        scored = models.predict_rbf_svm(models.fit_rbf_svm(train, k, _svm_gamma(train, k, preset)), test)
-    return models.hard_predictions(scored, [ID, LABEL])
-
-
 def _run_rows(spark: SparkSession, results: list[dict]) -> DataFrame:
     schema = ("model string, language string, split string, train_size double, test_rows bigint, "
               "tn bigint, fp bigint, fn bigint, tp bigint")
@@ -250,12 +276,10 @@ def run_experiments(spark: SparkSession, mi: ModelInput, splits=SPLITS, names=MO
                     language: str = "python") -> DataFrame:
     results = []
     for split_name, p in splits:
-        train, test = _split_scores(spark, mi, p, preset)
         for name in names:
-            cells = _evaluate(_fit_predict(name, train, test, mi.k, preset))
+            fitted, _, test = fitted_on_split(spark, mi, name, p, preset)
+            cells = _evaluate(_predict(name, fitted, test))
             results.append({"model": name, "language": language, "split": split_name, "train_size": p, **cells})
-        train.unpersist()
-        test.unpersist()
     return _run_rows(spark, results)
 
 
@@ -271,8 +295,8 @@ def best_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = best_mean_f1_model(read_table(spark, tables_dir, "model_runs")).first()
     name = best["model"] if best is not None else "RandomForest"
     mi = model_input(spark, tables_dir)
-    train, test = _split_scores(spark, mi, 0.8)
-    predictions = _fit_predict(name, train, test, mi.k, "python")
+    fitted, _, test = fitted_on_split(spark, mi, name, 0.8)
+    predictions = _predict(name, fitted, test)
     counts = evaluation.confusion_counts(predictions.select(
         F.lit(name).alias("model"), F.col(LABEL).cast("smallint").alias("actual"), F.col("prediction").alias("predicted")))
     return evaluation.classification_report(counts).select("model", "row", "precision", "recall", "f1", "support")
@@ -284,14 +308,12 @@ def r_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     The forest's five most important components are written beside the run log.
     """
     mi = model_input(spark, tables_dir, preset="r")
-    train, test = _split_scores(spark, mi, 0.8, preset="r")
     results = []
-    forest = models.fit_forest(train, 100, SEED)
-    cells = _evaluate(models.hard_predictions(forest.transform(test), [ID, LABEL]))
-    results.append({"model": "RandomForest", "language": "r", "split": "80/20", "train_size": 0.8, **cells})
-    svm = models.predict_rbf_svm(models.fit_rbf_svm(train, mi.k, 1.0 / mi.k), test)
-    cells = _evaluate(models.hard_predictions(svm, [ID, LABEL]))
-    results.append({"model": "SVM", "language": "r", "split": "80/20", "train_size": 0.8, **cells})
+    for name in ("RandomForest", "SVM"):
+        fitted, _, test = fitted_on_split(spark, mi, name, 0.8, preset="r")
+        cells = _evaluate(_predict(name, fitted, test))
+        results.append({"model": name, "language": "r", "split": "80/20", "train_size": 0.8, **cells})
+    forest = fitted_on_split(spark, mi, "RandomForest", 0.8, preset="r")[0]
     spark.createDataFrame(_component_ranking(forest, mi.k), "rank int, component string, importance double") \
         .write.mode("overwrite").parquet(f"{work_dir(spark)}/r_component_importance")
     return _run_rows(spark, results).drop("confusion_matrix")
