@@ -132,11 +132,8 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of an L2 logistic regression (C = 1) on all standardized rows."""
     mi = model_input(spark, tables_dir)
-    rows = models.as_vectors(_scaled(spark, mi), mi.features).cache()
-    fitted = models.fit_logistic(rows)
-    coef = fitted.coefficients.toArray()
-    out = [("intercept", float(fitted.intercept))] + [(f, float(w)) for f, w in zip(mi.features, coef)]
-    rows.unpersist()
+    intercept, coef = models.fit_logistic_newton(_scaled(spark, mi), mi.features)
+    out = [("intercept", intercept)] + [(f, float(w)) for f, w in zip(mi.features, coef)]
     return spark.createDataFrame(out, "term string, coefficient double")
 
 

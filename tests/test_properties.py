@@ -179,3 +179,18 @@ def test_stream_restart_counts_each_row_once(spark):
     counts = monitors.run_to_end(monitors.class_counts(rows), check, sink)
     got = {r["label"]: (r["count"], r["pct"]) for r in monitors.class_balance_view(counts).collect()}
     assert got == {0: (2, 40.0), 1: (3, 60.0)}
+
+
+def test_newton_logistic_reaches_the_optimum(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 3))
+    x[:, 2] = 0.0  # a constant (standardized) feature keeps weight 0
+    y = (x[:, 0] + 0.3 * x[:, 1] + rng.normal(scale=0.5, size=500) > 0.2).astype(int)
+    df = spark.createDataFrame([(i, int(y[i]), *map(float, x[i])) for i in range(500)],
+                               "url_id long, label smallint, a double, b double, c double").repartition(4)
+    b, w = models.fit_logistic_newton(df, ["a", "b", "c"])
+    s = 2 * y - 1
+    p = 1 / (1 + np.exp(s * (x @ w + b)))
+    assert np.abs(w - (x * (s * p)[:, None]).sum(0)).max() < 1e-8
+    assert abs((s * p).sum()) < 1e-8
+    assert w[2] == 0.0
