@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.schema import LABEL, LABEL_TEXT
+from featurelab.session import work_dir
 
 # Renames applied after the general cleaning rule.
 RENAMES = {"sub_directory_longestwordlength": "subdirectory_longestwordlength"}
@@ -73,3 +74,34 @@ def align_schema(df: DataFrame, schema) -> DataFrame:
     present = set(df.columns)
     return df.select(*[(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
                        for f in schema.fields])
+
+
+def assign_row_ids(df: DataFrame, order: list[str], id_col: str = "url_id", start: int = 1) -> DataFrame:
+    """Dense ids from ``start`` in the total order of ``order`` (which must not tie).
+
+    Rows are range-partitioned and sorted within partitions; each row's partition and position
+    come from ``monotonically_increasing_id``; a small per-partition count table gives each
+    partition's offset. The tagged rows are checkpointed to the shared folder so the positions
+    stay fixed between counting and numbering, even if an executor is lost. One range shuffle
+    and one counting pass, no single-task window.
+    """
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_pos", F.col("_mid").bitwiseAND((1 << 33) - 1))
+    work_dir(spark)
+    tagged = tagged.checkpoint()
+    counts = sorted((r["_pid"], r["n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], start
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    table = spark.createDataFrame(offsets or [(0, start)], "_pid long, _off long")
+    return (tagged.join(F.broadcast(table), "_pid")  # one row per partition
+            .withColumn(id_col, F.col("_off") + F.col("_pos"))
+            .drop("_mid", "_pid", "_pos", "_off"))
+
+
+def constraint_errors(violations: DataFrame) -> list[str]:
+    """Rules broken in a constraint report; a load is rejected when any is listed."""
+    return [f"{r['rule']}: {r['violations']}" for r in violations.where("violations > 0").collect()]

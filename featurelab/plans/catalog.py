@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from featurelab.plans import audit, classes, comparison, distributions, ingest, logs, scores
+from featurelab.plans import audit, classes, comparison, distributions, ingest, landing, logs, scores
 
 
 def with_reference_sql() -> dict[str, tuple[Callable, str]]:
     """Job name -> (job function, DuckDB SQL over views named after the tables)."""
     out = {}
-    for module in (classes, audit, distributions, comparison, scores, logs, ingest):
+    for module in (classes, audit, distributions, comparison, scores, logs, ingest, landing):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = getattr(module, name[:-4].lower(), None)

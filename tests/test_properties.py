@@ -194,3 +194,28 @@ def test_newton_logistic_reaches_the_optimum(spark):
     assert np.abs(w - (x * (s * p)[:, None]).sum(0)).max() < 1e-8
     assert abs((s * p).sum()) < 1e-8
     assert w[2] == 0.0
+
+
+def test_row_ids_are_dense_in_order(spark):
+    rng = np.random.default_rng(9)
+    keys = [(f"f{int(a)}", int(b)) for a, b in zip(rng.integers(0, 5, 3000), rng.permutation(3000))]
+    df = spark.createDataFrame(keys, "source_file string, line_no long").repartition(6)
+    from featurelab.operators.ingest import assign_row_ids
+    got = {(r["source_file"], r["line_no"]): r["url_id"] for r in assign_row_ids(df, ["source_file", "line_no"]).collect()}
+    assert [got[k] for k in sorted(keys)] == list(range(1, 3001))
+
+
+def test_landed_lines_load_typed_rows(spark):
+    from featurelab.plans.landing import landed_rows
+    # Made-up landed lines: a copy, a later re-landing, an off-case class and messy numbers.
+    rows = [("a.csv", 1, "2026-03-01 00:00:00", " 12 ", "inf", "phishing"),
+            ("a.csv", 1, "2026-03-01 00:00:00", " 12 ", "inf", "phishing"),
+            ("a.csv", 2, "2026-03-01 00:00:00", "NA", "0.5", "benign"),
+            ("a.csv", 2, "2026-03-09 00:00:00", "7", "0.5", "benign"),
+            ("b.csv", 1, "2026-03-02 00:00:00", "1,5", "-Infinity", "Phishing")]
+    df = spark.createDataFrame(rows, "source_file string, line_no long, landed_at string, QueryLength string, "
+                                     "argPathRatio string, URL_Type_obf_Type string") \
+        .withColumn("landed_at", F.to_timestamp("landed_at"))
+    got = [(r["url_id"], r["label"], r["querylength"], r["argpathratio"], r["source_file"]) for r in
+           landed_rows(df).orderBy("url_id").collect()]
+    assert got == [(1, 1, 12.0, INF, "a.csv"), (2, 0, 7.0, 0.5, "a.csv")]
