@@ -1,13 +1,13 @@
-"""Exact quantiles that scale: an approximate bracket, then an exact pick inside it.
+"""Exact quantiles that scale: approximate brackets, then an exact pick inside them.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, which does not
-survive high-cardinality columns at scale. Here the rank is first bracketed with
-``percentile_approx``; one more pass counts the values below the bracket and pre-aggregates the
-values inside it to (value, count) pairs, so a value held by a third of all rows is one entry.
-``percentile(value, p, frequency)`` then picks the exact, linearly interpolated quantile among the
-bracket's values, with everything below and above collapsed into two weighted sentinels. A
-bracket that misses its rank (the sketch guarantees it will not) is recomputed over the full
-range, so the answer is always exact.
+survive high-cardinality columns at scale. Here each target rank is first bracketed with
+``percentile_approx``. One pass then pre-aggregates the values to (value, count) pairs inside the
+bracket and two weighted sentinels (below, above), so a value held by a third of all rows is one
+entry. If a bracket still holds more distinct values than ``max_candidates``, it is narrowed with
+an equi-depth histogram of the values inside it and the pass repeats. A bracket that misses its
+rank (the sketch guarantees it will not) is widened to the full range, so the answer is always
+exact. ``percentile(value, p, frequency)`` finally picks the interpolated quantile.
 
 Quantile ``p`` of ``n`` sorted values is the value at 0-based position ``(n - 1) * p``,
 interpolated linearly between its neighbours.
@@ -15,7 +15,7 @@ interpolated linearly between its neighbours.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,84 +23,110 @@ from pyspark.sql import types as T
 
 _NEG = float("-inf")
 _POS = float("inf")
+_HIST = [i / 64 for i in range(1, 64)]
 
 
-def _bracket_table(long_df: DataFrame, groups: list[str], value: str, probs: list[float],
-                   accuracy: int) -> DataFrame:
+def _initial_brackets(values: DataFrame, groups: list[str], value: str, probs: list[float], accuracy: int) -> list[dict]:
     margin = 4.0 / accuracy
     edges: list[float] = []
     for p in probs:
         edges += [max(p - margin, 0.0), min(p + margin, 1.0)]
-    approx = long_df.groupBy(*groups).agg(
-        F.count(value).alias("_n"),
-        F.percentile_approx(value, edges, accuracy).alias("_edges"),
-    )
-    rows = [
-        F.struct(
-            F.lit(k).alias("_k"),
-            F.col("_edges")[2 * k].alias("_lo"),
-            F.col("_edges")[2 * k + 1].alias("_hi"),
-        )
-        for k in range(len(probs))
-    ]
-    return approx.select(*groups, "_n", F.explode(F.array(*rows)).alias("_b")).select(
-        *groups, "_n", "_b._k", "_b._lo", "_b._hi"
-    )
-
-
-def _pick(long_df: DataFrame, brackets: DataFrame, groups: list[str], value: str,
-          probs: list[float]) -> DataFrame:
-    v = F.col(value)
-    joined = long_df.join(F.broadcast(brackets), groups)
-    pos = F.when(v < F.col("_lo"), F.lit(-1)).when(v > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
-    pre = joined.groupBy(*groups, "_n", "_k", pos.alias("_pos"),
-                         F.when(pos == 0, v).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    weighted = (
-        F.when(F.col("_pos") == -1, F.lit(_NEG)).when(F.col("_pos") == 1, F.lit(_POS)).otherwise(F.col("_v"))
-    )
-    aggs: list[Column] = []
-    for k, p in enumerate(probs):
-        on_k = F.col("_k") == k
-        aggs += [
-            F.percentile(F.when(on_k, weighted), F.lit(p), F.col("_c")).alias(f"_q{k}"),
-            F.sum(F.when(on_k & (F.col("_pos") == -1), F.col("_c")).otherwise(0)).alias(f"_below{k}"),
-            F.sum(F.when(on_k & (F.col("_pos") == 0), F.col("_c")).otherwise(0)).alias(f"_inside{k}"),
-        ]
-    out = pre.groupBy(*groups, "_n").agg(*aggs)
-    checks = []
-    for k, p in enumerate(probs):
-        position = (F.col("_n") - 1).cast("double") * F.lit(p)
-        r0, r1 = F.floor(position), F.ceil(position)
-        checks.append((F.col(f"_below{k}") <= r0) & (F.col(f"_below{k}") + F.col(f"_inside{k}") >= r1 + 1))
-    return out.withColumn("_ok", reduce(lambda a, b: a & b, checks))
+    rows = values.groupBy(*groups).agg(F.count(value).alias("_n"),
+                                       F.percentile_approx(value, edges, accuracy).alias("_e")).collect()
+    out = []
+    for r in rows:
+        for k in range(len(probs)):
+            out.append({**{g: r[g] for g in groups}, "_n": r["_n"], "_k": k,
+                        "_lo": r["_e"][2 * k], "_hi": r["_e"][2 * k + 1]})
+    return out
+
+
+def _bracket_frame(spark, brackets: list[dict], groups: list[str], schema: T.StructType) -> DataFrame:
+    fields = [schema[g] for g in groups] + [
+        T.StructField("_n", T.LongType()), T.StructField("_k", T.IntegerType()),
+        T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
+    rows = [tuple(b[g] for g in groups) + (b["_n"], b["_k"], float(b["_lo"]), float(b["_hi"])) for b in brackets]
+    return spark.createDataFrame(rows, T.StructType(fields))
+
+
+def _positions(v: Column) -> Column:
+    return F.when(v < F.col("_lo"), F.lit(-1)).when(v > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
+
+
+def _ranks(n: int, p: float) -> tuple[int, int]:
+    position = (n - 1) * p
+    return math.floor(position), math.ceil(position)
 
 
 def exact_quantiles(long_df: DataFrame, groups: list[str], value: str, probs: list[float],
-                    names: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
+                    names: list[str] | None = None, accuracy: int = 10000,
+                    max_candidates: int = 1_000_000) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``groups``.
 
     ``long_df`` holds one row per (group, value); NULL and NaN values are ignored, infinities are
     values. Returns the group columns, ``n`` (values counted) and one column per probability
     (``names`` or ``q0, q1, ...``). A quantile that falls between -inf and +inf is NULL. Groups
-    without any value are absent.
+    without any value are absent. Brackets, histograms and counts reaching the driver are sized
+    by the number of groups and probabilities, never by the data.
     """
     names = names or [f"q{k}" for k in range(len(probs))]
+    spark = long_df.sparkSession
     v = F.col(value)
     values = long_df.select(*groups, v.cast("double").alias(value)).where(v.isNotNull() & ~F.isnan(v))
-    brackets = _bracket_table(values, groups, value, probs, accuracy).persist()
-    picked = _pick(values, brackets, groups, value, probs).persist()
-    missed = picked.where(~F.col("_ok")).select(*groups).limit(1).count()
-    if missed:
-        # Recompute the missed groups with a bracket covering every value.
-        wide = brackets.join(picked.where(~F.col("_ok")).select(*groups), groups).select(
-            *groups, "_n", "_k", F.lit(_NEG).alias("_lo"), F.lit(_POS).alias("_hi"))
-        exact = _pick(values, wide, groups, value, probs)
-        picked = picked.where(F.col("_ok")).unionByName(exact)
+    key_schema = values.schema
+    brackets = _initial_brackets(values, groups, value, probs, accuracy)
+    pre = None
+    for attempt in range(8):
+        table = F.broadcast(_bracket_frame(spark, brackets, groups, key_schema))  # groups x probabilities rows
+        pos = _positions(F.col(value))
+        pre = (values.join(table, groups)
+               .groupBy(*groups, "_n", "_k", pos.alias("_pos"), F.when(pos == 0, F.col(value)).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c"))
+               .persist())
+        stats = {tuple([r[g] for g in groups] + [r["_k"]]): r for r in pre.groupBy(*groups, "_k").agg(
+            F.sum(F.when(F.col("_pos") == -1, F.col("_c")).otherwise(0)).alias("below"),
+            F.sum(F.when(F.col("_pos") == 0, F.col("_c")).otherwise(0)).alias("inside"),
+            F.count_if(F.col("_pos") == 0).alias("distinct")).collect()}
+        narrow, changed = [], False
+        for b in brackets:
+            s = stats[tuple([b[g] for g in groups] + [b["_k"]])]
+            r0, r1 = _ranks(b["_n"], probs[b["_k"]])
+            if not (s["below"] <= r0 and s["below"] + s["inside"] >= r1 + 1):
+                b.update(_lo=_NEG, _hi=_POS)
+                changed = True
+            elif attempt < 5 and s["distinct"] > max_candidates and b["_lo"] < b["_hi"]:
+                narrow.append((b, s["below"], s["inside"], r0, r1))
+        if narrow:
+            _narrow(values, groups, value, narrow, key_schema)
+            changed = True
+        if not changed:
+            break
+        pre.unpersist()
+    aggs = [F.percentile(F.when(F.col("_k") == k, F.when(F.col("_pos") == -1, F.lit(_NEG))
+                                .when(F.col("_pos") == 1, F.lit(_POS)).otherwise(F.col("_v"))),
+                         F.lit(p), F.col("_c")).alias(f"_q{k}") for k, p in enumerate(probs)]
+    picked = pre.groupBy(*groups, "_n").agg(*aggs)
     out = [F.col(g) for g in groups] + [F.col("_n").alias("n")]
     out += [F.when(~F.isnan(F.col(f"_q{k}")), F.col(f"_q{k}")).alias(name) for k, name in enumerate(names)]
     return picked.select(*out)
 
 
+def _narrow(values: DataFrame, groups: list[str], value: str, narrow: list, key_schema) -> None:
+    """Shrink crowded brackets to the histogram cells around their target ranks."""
+    spark = values.sparkSession
+    table = F.broadcast(_bracket_frame(spark, [b for b, *_ in narrow], groups, key_schema))
+    inside = values.join(table, groups).where(_positions(F.col(value)) == 0)
+    hist = {tuple([r[g] for g in groups] + [r["_k"]]): r["_e"] for r in inside.groupBy(*groups, "_k").agg(
+        F.percentile_approx(value, _HIST, 10000).alias("_e")).collect()}
+    for b, below, count, r0, r1 in narrow:
+        edges = [b["_lo"]] + list(hist[tuple([b[g] for g in groups] + [b["_k"]])]) + [b["_hi"]]
+        lo_share = (r0 - below) / max(count, 1)
+        hi_share = (r1 + 1 - below) / max(count, 1)
+        lo_cell = max(0, min(len(edges) - 2, math.floor(lo_share * 64) - 1))
+        hi_cell = max(0, min(len(edges) - 2, math.floor(hi_share * 64) + 1))
+        b["_lo"], b["_hi"] = edges[lo_cell], edges[hi_cell + 1]
+
+
 def unpivot_features(df: DataFrame, features: list[str], keep: list[str] | None = None,
                      name: str = "feature", value: str = "value") -> DataFrame:
     """One row per (row, feature) with the feature name and its value as double."""

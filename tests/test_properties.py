@@ -219,3 +219,13 @@ def test_landed_lines_load_typed_rows(spark):
     got = [(r["url_id"], r["label"], r["querylength"], r["argpathratio"], r["source_file"]) for r in
            landed_rows(df).orderBy("url_id").collect()]
     assert got == [(1, 1, 12.0, INF, "a.csv"), (2, 0, 7.0, 0.5, "a.csv")]
+
+
+def test_exact_quantiles_narrow_crowded_brackets(spark):
+    rng = np.random.default_rng(13)
+    vals = rng.normal(size=20000)
+    vals[:5000] = 0.25  # a hot value
+    df = spark.createDataFrame([(0, float(x)) for x in vals], "g int, v double").repartition(5)
+    got = exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], accuracy=100, max_candidates=50).first()
+    for name, p in zip("abc", (0.1, 0.5, 0.9)):
+        assert got[name] == pytest.approx(np.quantile(vals, p), rel=1e-12)
