@@ -105,3 +105,10 @@ def assign_row_ids(df: DataFrame, order: list[str], id_col: str = "url_id", star
 def constraint_errors(violations: DataFrame) -> list[str]:
     """Rules broken in a constraint report; a load is rejected when any is listed."""
     return [f"{r['rule']}: {r['violations']}" for r in violations.where("violations > 0").collect()]
+
+
+def select_features(df: DataFrame, include: list[str] | None = None, exclude=("url_id", "inserted_at", "source_file",
+                                                                              "label")) -> list[str]:
+    """Feature columns present in ``df``: a wish list narrowed to what exists, minus ids and labels."""
+    cols = [c for c in (include or df.columns) if c in df.columns]
+    return [c for c in cols if c not in exclude]

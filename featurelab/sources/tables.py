@@ -38,3 +38,16 @@ def write_snapshot(df: DataFrame, name: str) -> str:
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return path
+
+
+def create_feature_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Create an empty table with a fixed schema at ``path`` (an existing table is an error)."""
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def append_table(df: DataFrame, path: str, schema) -> None:
+    """Append rows by column name: schema columns in order, absent ones NULL, extras dropped."""
+    from featurelab.operators.ingest import align_schema
+
+    align_schema(df, schema).write.mode("append").parquet(path)

@@ -229,3 +229,18 @@ def test_exact_quantiles_narrow_crowded_brackets(spark):
     got = exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], accuracy=100, max_candidates=50).first()
     for name, p in zip("abc", (0.1, 0.5, 0.9)):
         assert got[name] == pytest.approx(np.quantile(vals, p), rel=1e-12)
+
+
+def test_created_table_round_trips_appends(spark):
+    from featurelab.schema import urls_schema
+    from featurelab.sources.tables import append_table, create_feature_table
+    path = os.path.join(tempfile.mkdtemp(prefix="table-test-"), "urls")
+    empty = create_feature_table(spark, path, urls_schema())
+    assert empty.count() == 0 and empty.dtypes == [(f.name, f.dataType.simpleString()) for f in urls_schema().fields]
+    # Made-up rows with one extra column and most features absent.
+    rows = spark.createDataFrame([(1, 1, 12.0, INF, "x"), (2, 0, None, 0.5, "y")],
+                                 "url_id long, label smallint, urllen double, argpathratio double, extra string")
+    append_table(rows, path, urls_schema())
+    back = spark.read.schema(urls_schema()).parquet(path).orderBy("url_id").collect()
+    assert [(r["url_id"], r["label"], r["urllen"], r["argpathratio"], r["querylength"]) for r in back] == \
+        [(1, 1, 12.0, INF, None), (2, 0, None, 0.5, None)]
