@@ -25,7 +25,7 @@ from featurelab.operators.runs import best_mean_f1_model
 from featurelab.operators.split import stratified_split as split_rows
 from featurelab.plans.shared import _source_key, clean_urls
 from featurelab.schema import FEATURES, ID, LABEL, MODEL_RUNS_SCHEMA
-from featurelab.session import work_dir
+from featurelab.session import fresh_path, work_dir
 from featurelab.sources.tables import read_table, write_snapshot
 
 VARIANCE_KEPT = 0.90
@@ -312,5 +312,5 @@ def r_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         results.append({"model": name, "language": "r", "split": "80/20", "train_size": 0.8, **cells})
     forest = fitted_on_split(spark, mi, "RandomForest", 0.8, preset="r")[0]
     spark.createDataFrame(_component_ranking(forest, mi.k), "rank int, component string, importance double") \
-        .write.mode("overwrite").parquet(f"{work_dir(spark)}/r_component_importance")
+        .write.parquet(fresh_path(spark, "r_component_importance"))
     return _run_rows(spark, results).drop("confusion_matrix")
