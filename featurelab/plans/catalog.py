@@ -17,3 +17,20 @@ def with_reference_sql() -> dict[str, tuple[Callable, str]]:
                 if callable(job):
                     out[name[:-4].lower()] = (job, getattr(module, name))
     return out
+
+
+def jobs() -> dict[str, Callable]:
+    """Every job by name: public functions of the plan modules taking (spark, tables_dir)."""
+    import inspect
+
+    from featurelab.plans import modelling, reports, streams
+
+    out = {}
+    for module in (classes, audit, distributions, comparison, scores, logs, ingest, landing, modelling, reports, streams):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params == ["spark", "tables_dir"]:
+                out[name] = fn
+    return out
