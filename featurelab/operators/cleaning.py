@@ -76,6 +76,14 @@ def collect_medians(df: DataFrame, features: list[str], finite_only: bool = Fals
     return {f: got.get(f) for f in features}
 
 
+def features_where(df: DataFrame, features: list[str], predicate) -> list[str]:
+    """Features holding at least one cell for which ``predicate(column)`` is true (one aggregation)."""
+    if not features:
+        return []
+    row = df.agg(*[F.count_if(predicate(F.col(f))).alias(f) for f in features]).first()
+    return [f for f in features if row[f] > 0]
+
+
 def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
     """Replace NULLs of each column with its value; a NULL value leaves the column alone."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(T.DoubleType()))
@@ -98,16 +106,20 @@ def impute_median_report(df: DataFrame, features: list[str] | None = None) -> Da
 def repair_infinite_report(df: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Features holding any +inf or -inf: the count of such cells and the finite median replacing them."""
     features = features or FEATURES
-    infs = df.agg(*[F.count_if(is_infinite(f)).alias(f) for f in features])
-    pairs = F.array(*[F.struct(F.lit(f).alias("column"), F.col(f).alias("infinite")) for f in features])
-    counts = infs.select(F.inline(pairs)).where(F.col("infinite") > 0)
-    medians = feature_medians(df, features, finite_only=True).select("column", F.col("median").alias("finite_median"))
+    infs = df.agg(*[F.count_if(is_infinite(f)).alias(f) for f in features]).first()
+    hit = [(f, infs[f]) for f in features if infs[f] > 0]
+    counts = df.sparkSession.createDataFrame(hit, "column string, infinite bigint")
+    if not hit:
+        return counts.withColumn("finite_median", F.lit(None).cast("double"))
+    medians = feature_medians(df, [f for f, _ in hit], finite_only=True).select(
+        "column", F.col("median").alias("finite_median"))
     return counts.join(F.broadcast(medians), "column", "left").orderBy("column")
 
 
 def repair_infinite(df: DataFrame, features: list[str], medians: dict[str, float | None] | None = None) -> DataFrame:
     """Replace each +inf and -inf with the median of that feature's finite values."""
-    medians = medians if medians is not None else collect_medians(df, features, finite_only=True)
+    if medians is None:
+        medians = collect_medians(df, features_where(df, features, is_infinite), finite_only=True)
     return df.withColumns({
         f: F.when(is_infinite(f), F.lit(medians.get(f)).cast(T.DoubleType())).otherwise(F.col(f))
         for f in features
@@ -164,7 +176,8 @@ def clean_feature_table(raw: DataFrame, features: list[str] | None = None,
     log.append({"operation": "remove_duplicates", "rows_before": rows_in, "rows_after": rows_dedup,
                 "detail": f"Removed {rows_in - rows_dedup} exact duplicate rows (label and features)"})
 
-    medians = collect_medians(deduped, kept)
+    # Only features with gaps need a median.
+    medians = collect_medians(deduped, features_where(deduped, kept, lambda c: c.isNull()))
     filled = fill_with(deduped, medians)
     shown = {k: (round(v, 4) if v is not None else None) for k, v in medians.items()}
     log.append({"operation": "median_imputation", "rows_before": rows_dedup, "rows_after": rows_dedup,

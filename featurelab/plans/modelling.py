@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.numeric import round_half_away
 from featurelab.operators import evaluation, models, reduction
-from featurelab.operators.cleaning import collect_medians, repair_infinite
+from featurelab.operators.cleaning import repair_infinite
 from featurelab.operators.runs import best_mean_f1_model
 from featurelab.operators.split import stratified_split as split_rows
 from featurelab.plans.shared import _source_key, clean_urls
@@ -58,7 +58,7 @@ def model_input(spark: SparkSession, tables_dir: str, preset: str = "python") ->
         clean = clean_urls(spark, tables_dir)
         counts = clean.agg(*[F.count(f).alias(f) for f in FEATURES]).first()
         present = [f for f in FEATURES if counts[f] > 0]
-        repaired = repair_infinite(clean, present, collect_medians(clean, present, finite_only=True))
+        repaired = repair_infinite(clean, present)
         scaling = reduction.fit_scaling(repaired, present, ddof=0 if preset == "python" else 1)
         if preset == "r":
             kept = [i for i, s in enumerate(scaling.scales) if s > 0]
