@@ -6,13 +6,12 @@ work folder, and read back by every job that needs it, the way the stored clean
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.operators.cleaning import clean_feature_table
-from featurelab.sources.tables import read_table, table_path, write_snapshot
+from featurelab.sources.tables import hadoop_fs, read_table, table_path, write_snapshot
 
 _LOCK = threading.Lock()
 _CLEAN: dict[tuple, tuple[str, list[dict]]] = {}
@@ -23,8 +22,10 @@ def urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _source_key(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Application, table path and the table's modification time: a rewritten table is rebuilt."""
     path = table_path(tables_dir, name)
-    stamp = os.path.getmtime(path) if os.path.exists(path) else None
+    fs, hpath = hadoop_fs(spark, path)
+    stamp = fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else None
     return (spark.sparkContext.applicationId, path, stamp)
 
 
