@@ -19,16 +19,17 @@ SPARSE_THRESHOLD_PCT = 40.0
 
 
 def sparse_column_report(df: DataFrame, features: list[str] | None = None,
-                         threshold_pct: float = SPARSE_THRESHOLD_PCT) -> DataFrame:
+                         threshold_pct: float = SPARSE_THRESHOLD_PCT, with_rows: bool = False) -> DataFrame:
     """Per feature: NULL count, NULL percent (2 decimals) and whether it is strictly above the
     threshold, which marks the column for dropping. One wide aggregation."""
     features = features or FEATURES
     wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f).isNull()).alias(f) for f in features])
     pairs = F.array(*[F.struct(F.lit(f).alias("column"), F.col(f).alias("null_count")) for f in features])
     pct = round_half_away(F.lit(100.0) * F.col("null_count") / F.col("_rows"), 2)
-    return (wide.select("_rows", F.inline(pairs))
-            .select("column", "null_count", pct.alias("null_pct"),
-                    F.coalesce(pct > F.lit(threshold_pct), F.lit(False)).alias("dropped")))
+    out = wide.select("_rows", F.inline(pairs)).select(
+        "column", "null_count", pct.alias("null_pct"), F.coalesce(pct > F.lit(threshold_pct), F.lit(False)).alias("dropped"),
+        "_rows")
+    return out if with_rows else out.drop("_rows")
 
 
 def sparse_columns(df: DataFrame, features: list[str] | None = None,
@@ -162,8 +163,10 @@ def clean_feature_table(raw: DataFrame, features: list[str] | None = None,
     """
     features = features or FEATURES
     extras = [c for c in raw.columns if c not in features and c not in (ID, LABEL)]
-    rows_in = raw.count()
-    dropped = sparse_columns(raw, features, threshold_pct)
+    # One pass gives both the row count and the sparse columns.
+    collected = sparse_column_report(raw, features, threshold_pct, with_rows=True).collect()
+    rows_in = collected[0]["_rows"] if collected else 0
+    dropped = [r["column"] for r in collected if r["dropped"]]
     kept = [f for f in features if f not in dropped]
     log = [{"operation": "drop_sparse_columns", "rows_before": rows_in, "rows_after": rows_in,
             "detail": f"Dropped columns with >{threshold_pct:g}% nulls: {dropped}"}]
