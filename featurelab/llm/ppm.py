@@ -32,29 +32,30 @@ def byte_steps(word: bytes, order: int) -> list[bytes]:
 def step_prices(steps: DataFrame) -> DataFrame:
     """Log10 probability of each step's last byte after its context.
 
-    ``steps`` has (bucket, term, total), total being the training count (0: only to be scored).
-    The trie holds every context suffix. A context seen T times with D different next bytes gives a
-    byte seen n times n/(T+D) and escapes to the next shorter context with D/(T+D). Bytes that the
-    longer context has seen are excluded from the shorter one's totals, so the probabilities of
-    all bytes sum to 1. Past the empty context the bytes not yet seen are equally likely.
+    ``steps`` has (term, total), total being the training count (0: only to be scored); some total
+    is above 0. The trie holds every context suffix. A context seen T times with D different next
+    bytes gives a byte seen n times n/(T+D) and escapes to the next shorter context with D/(T+D).
+    Bytes that the longer context has seen are excluded from the shorter one's totals, so the
+    probabilities of all bytes sum to 1. Past the empty context the bytes not yet seen are equally
+    likely.
     """
-    size = F.octet_length("term") - 1
-    suffixes = steps.select("bucket", "term", "total", F.expr("substring(term, octet_length(term), 1)").alias("next"),
-                            F.explode(F.sequence(F.lit(0), size)).alias("k")) \
-        .withColumn("context", F.expr("substring(term, octet_length(term) - k, k)"))
-    seen = stored(suffixes.where("total > 0").groupBy("k", "context", "next").agg(F.sum("total").alias("n")), "trie")
-    nodes = seen.groupBy("k", "context").agg(F.sum("n").alias("t"), F.count("*").alias("d"))
-    parent = seen.select((F.col("k") + 1).alias("k"), F.col("context").alias("shorter"), "next", F.col("n").alias("p"))
-    excluded = seen.where("k > 0").withColumn("shorter", F.expr("substring(context, 2, k - 1)")) \
-        .join(parent, ["k", "shorter", "next"]).groupBy("k", "context", "shorter").agg(F.sum("p").alias("x"))
-    above = nodes.select((F.col("k") + 1).alias("k"), F.col("context").alias("shorter"),
-                         F.col("t").alias("t_up"), F.col("d").alias("d_up"))
-    nodes = nodes.join(excluded.join(above, ["k", "shorter"]).drop("shorter"), ["k", "context"], "left") \
-        .select("k", "context", "t", "d", (F.col("t_up") - F.col("x")).alias("t_left"), (F.col("d_up") - F.col("d")).alias("d_left"))
-
-    chain = suffixes.join(nodes, ["k", "context"]).join(seen, ["k", "context", "next"], "left") \
-        .groupBy("bucket", "term").agg(F.array_sort(F.collect_list(F.struct(
-            (-F.col("k")).alias("k"), "n", "t", "d", "t_left", "d_left"))).alias("path"))
+    head, tail = "substring({0}, 1, octet_length({0}) - 1)", "substring({0}, 2, octet_length({0}) - 1)"
+    context = F.expr(head.format("piece")).alias("context")
+    pieces = steps.select("term", "total", F.explode(F.sequence(F.lit(1), F.octet_length("term"))).alias("k")) \
+        .select("term", "total", F.expr("substring(term, octet_length(term) - k + 1, k)").alias("piece"))
+    counts = stored(pieces.groupBy("piece").agg(F.sum("total").alias("n")), "trie")
+    seen = counts.where("n > 0")
+    nodes = seen.groupBy(context).agg(F.sum("n").alias("t"), F.count("*").alias("d"))
+    excluded = seen.where("octet_length(piece) > 1").select(context, F.expr(tail.format("piece")).alias("piece")) \
+        .join(seen, "piece").groupBy("context").agg(F.sum("n").alias("x"))
+    above = nodes.select(F.col("context").alias("shorter"), F.col("t").alias("t_up"), F.col("d").alias("d_up"))
+    nodes = nodes.join(excluded, "context", "left").withColumn("shorter", F.when(F.octet_length("context") > 0, F.expr(tail.format("context")))) \
+        .join(above, "shorter", "left") \
+        .select("context", "t", "d", (F.col("t_up") - F.col("x")).alias("t_left"), (F.col("d_up") - F.col("d")).alias("d_left"))
+    facts = counts.select("piece", context, F.when(F.col("n") > 0, F.col("n")).alias("n")).join(nodes, "context").drop("context")
+
+    chain = pieces.select("term", "piece").join(facts, "piece").groupBy("term").agg(F.array_sort(F.collect_list(F.struct(
+        (-F.octet_length("piece")).alias("k"), "n", "t", "d", "t_left", "d_left"))).alias("path"))
 
     def follow(state: Column, node: Column) -> Column:
         t = F.coalesce(state["t"], node["t"]).cast("double")
@@ -68,11 +69,9 @@ def step_prices(steps: DataFrame) -> DataFrame:
 
     none = F.lit(None).cast("double")
     start = F.struct(F.lit(False).alias("done"), F.lit(0.0).alias("cost"), none.alias("t"), none.alias("d"), none.alias("seen"))
-    last = chain.select("bucket", "term", F.aggregate("path", start, follow).alias("s"))
-    price = F.when(F.col("s.done"), F.col("s.cost")) \
-        .otherwise(F.col("s.cost") - F.log10(F.greatest(F.lit(1.0), ALPHABET - F.col("s.seen"))))
-    return steps.select("bucket", "term").join(last.select("bucket", "term", price.alias("price")), ["bucket", "term"], "left") \
-        .select("bucket", "term", F.coalesce("price", F.lit(-log10(ALPHABET))).alias("price"))
+    last = chain.select("term", F.aggregate("path", start, follow).alias("s"))
+    return last.select("term", F.when(F.col("s.done"), F.col("s.cost")).otherwise(
+        F.col("s.cost") - F.log10(F.greatest(F.lit(1.0), ALPHABET - F.col("s.seen")))).alias("price"))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -101,15 +100,15 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text:
     words = stored(vocabulary(counted), "words")
     n, v = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
 
-    steps = count_terms(words.withColumnRenamed("bucket", "home"), ["home", "term"], "term",
-                        lambda word: byte_steps(word, order), weight="total", block_bytes=4 << 20)
-    prices = step_prices(stored(vocabulary(steps), "steps"))
-    spelled = sum_prices(steps.withColumnRenamed("term", "word"), ["home", "word"], prices, ["price"]) \
-        .select(F.col("home").alias("bucket"), F.col("word").alias("term"), F.col("price").alias("score"))
-    known, new = F.col("total") / F.lit(float(max(1, n + v))), F.lit(log10(v / (n + v)) if v else 0.0) + F.col("score")
-    priced = words.join(spelled, ["bucket", "term"]).select(
-        "bucket", "term", F.when(F.col("total") > 0, F.log10(known + F.pow(F.lit(10.0), new))).otherwise(new).alias("score"), F.lit(1.0).alias("n_tokens"), (F.col("total") > 0).cast("double").alias("n_known"),
-        F.log10((F.col("total") + 1) / F.lit(float(n + v + 1))).alias("base_score"))
+    steps = count_terms(words, ["term", "total"], "term", lambda word: byte_steps(word, order), weight="total", block_bytes=4 << 20) \
+        .withColumnsRenamed({"term": "word", "total": "seen"})
+    prices = step_prices(stored(vocabulary(steps), "steps")) if n else lambda terms: [-log10(ALPHABET)] * len(terms)
+    spelled = sum_prices(steps, ["word", "seen"], prices, ["price"])
+    known, new = F.col("seen") / F.lit(float(max(1, n + v))), F.lit(log10(v / (n + v)) if v else 0.0) + F.col("price")
+    priced = spelled.select(
+        F.col("word").alias("term"), F.when(F.col("seen") > 0, F.log10(known + F.pow(F.lit(10.0), new))).otherwise(new).alias("score"),
+        F.lit(1.0).alias("n_tokens"), (F.col("seen") > 0).cast("double").alias("n_known"),
+        F.log10((F.col("seen") + 1) / F.lit(float(n + v + 1))).alias("base_score"))
 
     def adapted(times: np.ndarray, price: np.ndarray) -> np.ndarray:
         drawn = price * log(10) + log(prior)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.terms import count_terms, sum_prices, vocabulary
+from featurelab.llm.terms import count_terms, sum_prices
 
 
 @lru_cache(maxsize=2)
@@ -33,16 +31,13 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     empty: no bytes, no tokens. Repeated rows and ids stay as rows of their own.
     """
 
-    def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(tokenizer_path).encode_batch_fast
-        for f in frames:
-            found = encode([t.decode("utf-8", "replace") for t in f["term"]], add_special_tokens=False)
-            yield pd.DataFrame({"bucket": f["bucket"], "term": f["term"], "n": [float(len(e)) for e in found]})
+    def pieces(terms: list[bytes]) -> list[int]:
+        found = tokenizer(tokenizer_path).encode_batch_fast([t.decode("utf-8", "replace") for t in terms], add_special_tokens=False)
+        return [len(e) for e in found]
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
                        F.col(text).alias("text"))
     counted = count_terms(rows, ["id", "n_bytes"], "text", bytes.split)
-    priced = vocabulary(counted).mapInPandas(pieces, "bucket int, term binary, n double")
     n = F.col("n").cast("long")
-    return sum_prices(counted, ["id", "n_bytes"], priced, ["n"]).select(
+    return sum_prices(counted, ["id", "n_bytes"], pieces, ["n"]).select(
         F.col("id").alias(id_column), "n_bytes", n.alias("n_tokens"), (n > limit).alias("over_limit"))
