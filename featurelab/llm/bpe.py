@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from featurelab.llm.text import map_texts
 from featurelab.llm.token_counts import tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+SIMPLE = re.compile("([A-Za-z]+)([.,]?)")  # words whose pre-tokens need no library call, if the file splits letters from marks
 
 
 class ForcedBoundaryBpe(dict):
@@ -42,8 +43,9 @@ class ForcedBoundaryBpe(dict):
         self.special = special
         self.names = {i: t for t, i in (self.ids | special).items()}
         self.splitter = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self.plain = self.split("Abc,") == ["abc", ","] and self.split("abc") == ["abc"]
         self.fragments: dict[tuple[str, ...], list[int]] = {}
-        self.pretokens: dict[str, list[int]] = {}
+        self.pretokens: dict[str, tuple[bytes, str]] = {}
 
     def symbols(self, token: str) -> tuple[str, ...]:
         if self.end and token.endswith(self.end) and token != self.end:
@@ -62,39 +64,53 @@ class ForcedBoundaryBpe(dict):
 
     def merge(self, fragment: tuple[str, ...]) -> list[int]:
         """Ids of a fragment: the earliest-learned merge first, leftmost among equals."""
-        known = self.fragments.get(fragment)
+        parts, rank, never = list(fragment), self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in self.pairs(fragment)]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        return [self.ids[p] for p in parts]
+
+    def split(self, text: str) -> list[str]:
+        """Normalized pre-tokens by the file's own rules."""
+        return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
+
+    def finished(self, ids: list[int]) -> tuple[bytes, str]:
+        return np.array(ids, "<i4").tobytes(), " ".join([self.names[i] for i in ids])
+
+    def pretoken(self, text: str) -> tuple[bytes, str]:
+        """Ids and decoded text of a normalized pre-token."""
+        known = self.pretokens.get(text)
         if known is None:
-            parts = list(fragment)
-            while len(parts) > 1:
-                best = min(range(len(parts) - 1), key=lambda i: self.ranks.get((parts[i], parts[i + 1]), 1 << 30))
-                pair = (parts[best], parts[best + 1])
-                if pair not in self.ranks:
-                    break
-                parts[best:best + 2] = ["".join(pair)]
-            known = self.fragments[fragment] = [self.ids[p] for p in parts]
+            ids: list[int] = []
+            for fragment in self.cut(self.symbols(text + self.end)):
+                found = self.fragments.get(fragment)
+                if found is None:
+                    found = self.fragments[fragment] = self.merge(fragment)
+                ids += found
+            known = self.pretokens[text] = self.finished(ids)
         return known
 
-    def encode(self, word: str) -> list[int]:
-        """Ids of a string without white space."""
-        ids: list[int] = []
-        for piece in self.splitter.split(word) if self.splitter else [word]:
-            if piece in self.special:
-                ids.append(self.special[piece])
-            elif piece:
-                for pretoken, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(piece)):
-                    known = self.pretokens.get(pretoken)
-                    if known is None:
-                        known = self.pretokens[pretoken] = [
-                            i for f in self.cut(self.symbols(pretoken + self.end)) for i in self.merge(f)]
-                    ids += known
-        return ids
-
     def __missing__(self, word: bytes) -> tuple[bytes, str]:
-        if len(self) >= CACHED_WORDS:
-            for cache in (self, self.fragments, self.pretokens):
+        for cache in (self, self.fragments, self.pretokens):
+            if len(cache) >= CACHED_WORDS:
                 cache.clear()
-        ids = self.encode(word.decode("utf-8", "replace"))
-        self[word] = made = (np.array(ids, "<i4").tobytes(), " ".join([self.names[i] for i in ids]))
+        text = word.decode("utf-8", "replace")
+        if self.plain and (simple := SIMPLE.fullmatch(text)):
+            parts = [self.pretoken(p.lower()) for p in simple.groups() if p]
+        else:
+            parts = []
+            for piece in self.splitter.split(text) if self.splitter else [text]:
+                if piece in self.special:
+                    parts.append(self.finished([self.special[piece]]))
+                elif piece:
+                    parts += map(self.pretoken, self.split(piece))
+        self[word] = made = parts[0] if len(parts) == 1 else (b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts]))
         return made
 
 
