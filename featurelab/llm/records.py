@@ -6,6 +6,7 @@ masked CRC-32C of the payload. The payload is the ids as little-endian integers
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from featurelab.llm.text import with_fields
 from featurelab.llm.token_counts import tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 ROW = 256  # bytes that a checksum step handles side by side
 INDEX = "part int, at long, file string, offset long, length long, width int, n_tokens long, before long"
 
@@ -71,20 +72,54 @@ def masked_crcs(payloads: list[bytes]) -> np.ndarray:
 
 
 class WordIds(dict):
-    """Maps a word to its ids as bytes; words not yet seen are encoded together by ``learn``."""
+    """Maps a word to its ids as bytes; words not yet seen are encoded together by ``learn``.
+
+    If the tokenizer marks the ends of words and splits letters from marks, new plain words go to
+    the library as one text, whose ids are cut at those ends; others are encoded one by one.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.library = tokenizer(path)
-        self.kind = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
+        size = self.library.get_vocab_size()
+        self.kind = "<u2" if size <= 1 << 16 else "<u4"
+        suffix = json.loads(self.library.to_str())["model"].get("end_of_word_suffix")
+        self.ends = np.array([bool(suffix) and (self.library.id_to_token(i) or "").endswith(suffix) for i in range(size)])
+        self.plain = self.encode(["Abc,"])[0].tolist() == np.concatenate(self.encode(["abc", ","])).tolist()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
+        if len(self) + 2 * len(new) > CACHED_WORDS:
             self.clear()
             new = list(words)
-        for word, found in zip(new, self.library.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.kind).tobytes()
+        simple = {}
+        for word in new if self.plain else ():
+            body = word[:-1] if word[-1] in b".," else word
+            if (text := body.decode("utf-8", "replace")).isalpha():
+                simple[word] = body.lower() if text.isascii() else body
+        letters = list(set(simple.values()) - self.keys())
+        if letters:
+            ids = self.encode([b" ".join(letters).decode()])[0]
+            cuts = np.flatnonzero(self.ends[ids]) + 1
+            if len(cuts) == len(letters):
+                data, width = ids.tobytes(), ids.itemsize
+                at = (width * np.concatenate([[0], cuts])).tolist()
+                self.update(zip(letters, map(data.__getitem__, map(slice, at, at[1:]))))
+            else:
+                simple = {}
+        for word, body in simple.items():
+            self[word] = self[body] if len(word) == len(body) else self[body] + self.marks(word[-1:])
+        other = [w for w in new if w not in simple]
+        self.update(zip(other, [e.tobytes() for e in self.encode([w.decode("utf-8", "replace") for w in other])]))
+
+    @lru_cache(maxsize=8)
+    def marks(self, mark: bytes) -> bytes:
+        return self.encode([mark.decode()])[0].tobytes()
+
+    __hash__ = object.__hash__
 
 
 @lru_cache(maxsize=1)

@@ -52,8 +52,9 @@ def balanced_shards(docs: DataFrame, columns: list[str], link: str, shards: int,
     for _ in range(rounds):
         rows = stored(rows, "sharded")
         held = rows.where("_link is not null").groupBy("_link", "shard").agg(F.count("*").alias("n"))
-        goal = held.groupBy("_link").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("m")) \
-            .select("_link", (-F.col("m.s")).alias("goal"))
+        # Ties go to a random shard, so that groups don't all lean the same way.
+        goal = held.groupBy("_link").agg(F.max(F.struct("n", F.xxhash64("_link", "shard").alias("tie"), "shard")).alias("most")) \
+            .select("_link", F.col("most.shard").alias("goal"))
         aimed = rows.join(goal, "_link", "left")
         wishes = aimed.groupBy("shard", "goal").count().collect()  # at most shards * (shards + 1) rows
         moves = plan_moves({(r.shard, r.goal): r["count"] for r in wishes if r.goal is not None and r.goal != r.shard},

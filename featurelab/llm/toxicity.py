@@ -50,6 +50,7 @@ class FactorizationMachine:
         less often with label 1 than by chance, get weights; the rest would be learnt by heart.
         """
         if not texts:
+            self.factors[:] = 0
             return self
         lengths = np.array([len(t) for t in texts])
         n, toxic, terms = len(texts), labels.sum(), np.concatenate(texts)
@@ -106,7 +107,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, id_column: str, tex
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
     made = found.repartition(1).mapInPandas(fit, "model binary").first()
-    return pickle.loads(bytes(made.model)) if made else FactorizationMachine()
+    return pickle.loads(bytes(made.model))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_column: str = "doc_id", text: str = "text",
