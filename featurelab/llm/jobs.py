@@ -13,6 +13,7 @@ from featurelab.session import fresh_path
 
 WORD_BPE = "word_bpe_49k.json"
 RECORD_END = 2
+TARGET_ROWS = 50_000  # documents labelled good that the target model learns from, at most
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,6 +96,7 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resample_like_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw four fifths of all documents, by how much their words look like those labelled good."""
-    good = table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    good = table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct() \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS).withColumn("good", F.lit(True))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
     return importance.resample(docs, F.col("good"), 0.8)
