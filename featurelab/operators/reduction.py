@@ -26,9 +26,14 @@ class Scaling:
 
 
 def fit_scaling(df: DataFrame, features: list[str], ddof: int = 0) -> Scaling:
-    """Means and population (``ddof=0``) or sample (``ddof=1``) deviations, one aggregation."""
+    """Means and population (``ddof=0``) or sample (``ddof=1``) deviations, one aggregation.
+
+    A feature is constant if its least and greatest values are equal; rounding alone can give it a
+    tiny deviation. Its scale is 0.
+    """
     dev = F.stddev_pop if ddof == 0 else F.stddev_samp
-    row = df.agg(*[x for i, f in enumerate(features) for x in (F.avg(f).alias(f"m{i}"), dev(f).alias(f"s{i}"))]).first()
+    row = df.agg(*[x for i, f in enumerate(features) for x in (
+        F.avg(f).alias(f"m{i}"), F.when(F.min(f) < F.max(f), dev(f)).alias(f"s{i}"))]).first()
     means = [row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(len(features))]
     scales = [row[f"s{i}"] if row[f"s{i}"] is not None else 0.0 for i in range(len(features))]
     return Scaling(list(features), means, scales)

@@ -41,6 +41,9 @@ def class_histogram(df: DataFrame, column: str = "urllen", bins: int = 60) -> Da
             .orderBy(F.col("label_name").desc(), "bin"))
 
 
+ROUNDING = 1e-11
+
+
 def pair_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     """Co-moments of every pair (i >= j) of ``columns`` over the rows where both are finite.
 
@@ -79,10 +82,14 @@ def pair_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     sums = vals.mapInPandas(partial, schema).groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n")
+
+    def spread(squares: str, total: str):
+        """Centered sum of squares; what rounding leaves of a constant side counts as 0."""
+        centered = F.col(squares) - F.col(total) * F.col(total) / n
+        return F.when(n > 0, F.when(centered > ROUNDING * F.col(squares), centered).otherwise(0.0))
+
     return sums.select(
-        "i", "j", n.cast("bigint").alias("n"),
-        F.when(n > 0, F.greatest(F.lit(0.0), F.col("sxx") - F.col("sx") * F.col("sx") / n)).alias("sxx"),
-        F.when(n > 0, F.greatest(F.lit(0.0), F.col("syy") - F.col("sy") * F.col("sy") / n)).alias("syy"),
+        "i", "j", n.cast("bigint").alias("n"), spread("sxx", "sx").alias("sxx"), spread("syy", "sy").alias("syy"),
         F.when(n > 0, F.col("sxy") - F.col("sx") * F.col("sy") / n).alias("sxy"))
 
 
