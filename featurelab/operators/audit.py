@@ -154,3 +154,13 @@ def cleaning_comparison(raw: DataFrame, clean: DataFrame, features: list[str] |
         F.when(F.col("metric") == "phishing_pct", round_half_away(F.lit(pct["raw"]).cast("double"), 2)).otherwise(F.col("raw")).alias("raw"),
         F.when(F.col("metric") == "phishing_pct", round_half_away(F.lit(pct["clean"]).cast("double"), 2)).otherwise(F.col("clean")).alias("clean"),
     )
+
+
+def contradictory_labels(df: DataFrame, features: list[str]) -> DataFrame:
+    """Groups of rows equal in all ``features`` (NULL matching NULL) that hold both labels.
+
+    Returns each group's smallest id and its rows per label; rows with other labels don't count.
+    """
+    groups = df.where(F.col(LABEL).isin(0, 1)).groupBy(*features).agg(
+        F.min(ID).alias(ID), F.count_if(F.col(LABEL) == 0).alias("benign"), F.count_if(F.col(LABEL) == 1).alias("phishing"))
+    return groups.where("benign > 0 AND phishing > 0").select(ID, "benign", "phishing")

@@ -7,8 +7,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.schema import LABEL, LABEL_TEXT
+from featurelab.schema import FEATURES, ID, LABEL, LABEL_TEXT, LOAD_TIME, SOURCE_FILE
 from featurelab.session import work_dir
+from featurelab.sources.csv import parse_number
+from featurelab.sources.tables import write_snapshot
 
 # Renames applied after the general cleaning rule.
 RENAMES = {"sub_directory_longestwordlength": "subdirectory_longestwordlength"}
@@ -102,6 +104,46 @@ def assign_row_ids(df: DataFrame, order: list[str], id_col: str = "url_id", star
             .drop("_mid", "_pid", "_pos", "_off"))
 
 
+def landed_features(raw: DataFrame) -> list[str]:
+    """Features of the stored table that a landed table has, by cleaned name."""
+    names = {sanitize_name(c) for c in raw.columns}
+    return [f for f in FEATURES if f in names]
+
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Landed text lines with the stored table's columns, their line number and class text, not yet numbered.
+
+    Numbers are parsed leniently and features that the feed lacks are NULL. ``reject_reason`` says why
+    a line can't be stored: its class is missing or unknown.
+    """
+    named = encode_label(rename_columns(raw))
+    present = landed_features(raw)
+    reason = F.when(F.col(RAW_LABEL_COLUMN).isNull(), "class missing").when(F.col(LABEL).isNull(), "class unknown")
+    return named.select(
+        F.lit(None).cast("long").alias(ID), LABEL,
+        *[(parse_number(f) if f in present else F.lit(None).cast("double")).alias(f) for f in FEATURES],
+        F.col("landed_at").alias(LOAD_TIME), SOURCE_FILE, "line_no", F.col(RAW_LABEL_COLUMN).alias("raw_label"),
+        reason.alias("reject_reason"))
+
+
+def settle_lines(lines: DataFrame) -> DataFrame:
+    """One row per (source_file, line_no) of ``typed_lines`` and rows settled earlier: its latest landing.
+
+    A line keeps its id when it lands again; accepted lines without one get the next free ids, in
+    order of file and line. Copies collapse. A max over a struct led by the landing time is one
+    partial aggregation, so the order and number of deliveries don't matter.
+    """
+    key = [SOURCE_FILE, "line_no"]
+    rest = [c for c in lines.columns if c not in (*key, ID, LOAD_TIME)]
+    latest = (lines.groupBy(*key).agg(F.max(F.struct(LOAD_TIME, *rest)).alias("_latest"), F.max(ID).alias(ID))
+              .select(*key, ID, "_latest.*"))
+    latest = lines.sparkSession.read.schema(latest.schema).parquet(write_snapshot(latest, "landed"))
+    new = latest.where(F.col(ID).isNull() & F.col("reject_reason").isNull()).select(*key)
+    start = (latest.agg(F.max(ID)).first()[0] or 0) + 1
+    return (latest.join(assign_row_ids(new, key, "_new", start), key, "left")
+            .withColumn(ID, F.coalesce(ID, "_new")).select(*lines.columns))
+
+
 def constraint_errors(violations: DataFrame) -> list[str]:
     """Rules broken in a constraint report; a load is rejected when any is listed."""
     return [f"{r['rule']}: {r['violations']}" for r in violations.where("violations > 0").collect()]

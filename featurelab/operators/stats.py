@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.functions.numeric import is_finite, label_name, round_half_away
+from featurelab.functions.numeric import is_finite, label_name, round_half_away, safe_divide
 from featurelab.functions.quantiles import exact_quantiles, unpivot_features
+from featurelab.functions.running import running_totals
 from featurelab.schema import ID, LABEL
 
 
@@ -191,3 +192,26 @@ def approx_impute_median(df: DataFrame, features: list[str], accuracy: int = 100
     return wide.select(F.inline(rows)).select(
         "column", "median",
         F.when(F.col("median").isNotNull(), F.col("nulls")).otherwise(F.lit(0)).cast("bigint").alias("filled"))
+
+
+def distribution_distance(left: DataFrame, right: DataFrame, features: list[str],
+                          names: tuple[str, str] = ("left", "right")) -> DataFrame:
+    """Per feature the two-sample Kolmogorov-Smirnov distance: (column, values on each side, distance).
+
+    The distance is the largest difference between both sides' shares of values at or below any x,
+    NULL if a side has no values. Equal values are counted before they are shuffled.
+    """
+    a, b = names
+
+    def cells(df: DataFrame, side: str) -> DataFrame:
+        return unpivot_features(df, features, name="column").where(F.col("value").isNotNull() & ~F.isnan("value")).select(
+            "column", "value", *[F.lit(int(n == side)).alias(n) for n in names])
+
+    counts = cells(left, a).union(cells(right, b)).groupBy("column", "value").agg(*[F.sum(n).alias(n) for n in names])
+    running = running_totals(counts, ["column"], "value", [a, b])
+    totals = running.groupBy("column").agg(*[F.max(f"{n}_so_far").alias(f"{n}_values") for n in names])
+    share_a, share_b = (safe_divide(f"{n}_so_far", f"{n}_values") for n in names)
+    gaps = running.join(F.broadcast(totals), "column").groupBy("column", f"{a}_values", f"{b}_values").agg(  # one row per feature
+        F.max(F.abs(share_a - share_b)).alias("distance"))
+    every = left.sparkSession.createDataFrame([(f,) for f in features], "column string")
+    return every.join(gaps, "column", "left").fillna(0, [f"{a}_values", f"{b}_values"])

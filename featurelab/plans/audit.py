@@ -152,6 +152,17 @@ SELECT min(url_id) AS url_id, count(*) AS copies FROM urls GROUP BY label, {", "
 """
 
 
+def contradictory_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples that agree in every feature but carry both labels: the earliest id and the rows of each label."""
+    return audit.contradictory_labels(urls(spark, tables_dir), FEATURES)
+
+
+CONTRADICTORY_LABELS_SQL = f"""
+SELECT min(url_id) AS url_id, count(*) FILTER (WHERE label = 0) AS benign, count(*) FILTER (WHERE label = 1) AS phishing
+FROM urls WHERE label IN (0, 1) GROUP BY {", ".join(FEATURES)} HAVING count(DISTINCT label) = 2
+"""
+
+
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median of each feature and how many missing values it fills."""
     return cleaning.impute_median_report(urls(spark, tables_dir), FEATURES)

@@ -23,10 +23,11 @@ def jobs() -> dict[str, Callable]:
     """Every job by name: public functions of the plan modules taking (spark, tables_dir)."""
     import inspect
 
-    from featurelab.plans import modelling, reports, streams
+    from featurelab.plans import modelling, publish, reports, streams
 
     out = {}
-    for module in (classes, audit, distributions, comparison, scores, logs, ingest, landing, modelling, reports, streams):
+    for module in (classes, audit, distributions, comparison, scores, logs, ingest, landing, modelling, publish, reports,
+                   streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

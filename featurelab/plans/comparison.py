@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.operators import audit, compare
 from featurelab.plans.shared import clean_urls, clean_urls_with_log, urls
-from featurelab.session import work_dir
 from featurelab.plans.sqltext import rnd
 from featurelab.schema import FEATURES
 
@@ -116,12 +114,9 @@ def cleaning_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five steps of cleaning the stored feature table, with rows before, after and affected.
 
-    The entries are also appended to a cleaning log table under the shared work folder.
+    Each time the table is cleaned, the steps are also added to the lasting cleaning log.
     """
     _, log = clean_urls_with_log(spark, tables_dir)
-    rows = [(i + 1, e["operation"], e["rows_before"], e["rows_after"], e["rows_before"] - e["rows_after"], e["detail"])
-            for i, e in enumerate(log)]
-    out = spark.createDataFrame(rows, "step int, operation string, rows_before bigint, rows_after bigint, "
-                                      "rows_affected bigint, detail string")
-    out.withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(f"{work_dir(spark)}/preprocessing_log")
-    return out
+    rows = [(i, e["operation"], e["rows_before"], e["rows_after"], e["rows_affected"], e["detail"]) for i, e in enumerate(log, 1)]
+    return spark.createDataFrame(rows, "step int, operation string, rows_before bigint, rows_after bigint, "
+                                       "rows_affected bigint, detail string")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.operators import runs as ops
 from featurelab.schema import MODEL_RUNS_SCHEMA
-from featurelab.session import fresh_path
+from featurelab.session import lasting_path
 from featurelab.sources.merge import merge_into
-from featurelab.sources.tables import read_table
+from featurelab.sources.tables import read_table, table_stamp
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,14 +97,10 @@ FROM preprocessing_log WHERE operation IS DISTINCT FROM 'example_template' ORDER
 
 
 def upsert_model_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the run log into the current-runs table, one row per run, model, language and split.
-
-    The log is merged twice; the second merge must change nothing.
-    """
+    """Merge the run log into the lasting current-runs table, one row per run, model, language and split."""
     log = _runs(spark, tables_dir).select(*[f.name for f in MODEL_RUNS_SCHEMA.fields])
-    path = fresh_path(spark, "current_runs")
-    merge_into(spark, path, log, ops.current_runs)
-    return merge_into(spark, path, log, ops.current_runs)
+    stamp = table_stamp(spark, tables_dir, "model_runs")
+    return merge_into(spark, lasting_path(spark, "current_runs", stamp.origin), log, ops.current_runs, stamp.content)
 
 
 UPSERT_MODEL_RUNS_SQL = """

@@ -11,9 +11,7 @@ lets every split and model reuse them.
 from __future__ import annotations
 
 import threading
-import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +23,10 @@ from featurelab.operators.runs import best_mean_f1_model
 from featurelab.operators.split import stratified_split as split_rows
 from featurelab.plans.shared import _source_key, clean_urls
 from featurelab.schema import FEATURES, ID, LABEL, MODEL_RUNS_SCHEMA
-from featurelab.session import fresh_path, work_dir
-from featurelab.sources.tables import read_table, write_snapshot
+from featurelab.session import lasting_path
+from featurelab.sources.merge import next_version
+from featurelab.sources.runlog import append_log
+from featurelab.sources.tables import read_table, table_stamp, write_snapshot
 
 VARIANCE_KEPT = 0.90
 SEED = 42
@@ -250,25 +250,6 @@ def _run_rows(spark: SparkSession, results: list[dict]) -> DataFrame:
         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"))
 
 
-def append_model_runs(spark: SparkSession, runs: DataFrame, notes: str | None = None) -> str:
-    """Append scored runs to the run log under the work folder, with run_id, seq and time."""
-    path = f"{work_dir(spark)}/model_runs"
-    try:
-        start = spark.read.parquet(path).agg(F.max("seq")).first()[0] or 0
-    except Exception:
-        start = 0
-    run_id = f"run-{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
-    ordered = runs.withColumn("_o", F.monotonically_increasing_id()).coalesce(1)
-    from pyspark.sql import Window
-    seq = F.row_number().over(Window.orderBy("_o")) + F.lit(start)  # nine rows
-    rows = ordered.select(
-        seq.cast("bigint").alias("seq"), F.lit(run_id).alias("run_id"), "model", "language", "split", "train_size",
-        "accuracy", "precision", "recall", "f1", "confusion_matrix", F.lit(notes).cast("string").alias("notes"),
-        F.current_timestamp().alias("timestamp"))
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_RUNS_SCHEMA.fields]).write.mode("append").parquet(path)
-    return path
-
-
 def run_experiments(spark: SparkSession, mi: ModelInput, splits=SPLITS, names=MODELS, preset: str = "python",
                     language: str = "python") -> DataFrame:
     results = []
@@ -281,9 +262,9 @@ def run_experiments(spark: SparkSession, mi: ModelInput, splits=SPLITS, names=MO
 
 
 def model_experiment_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three classifiers on three stratified splits of the reduced clean table; nine logged runs."""
-    runs = run_experiments(spark, model_input(spark, tables_dir)).cache()
-    append_model_runs(spark, runs)
+    """Three classifiers on three stratified splits of the reduced clean table; nine runs, added to the lasting run log."""
+    runs = run_experiments(spark, model_input(spark, tables_dir))
+    append_log(runs, lasting_path(spark, "model_runs", table_stamp(spark, tables_dir, "urls").origin), MODEL_RUNS_SCHEMA)
     return runs
 
 
@@ -302,7 +283,8 @@ def best_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def r_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest and RBF SVM under the sample-deviation preset at 80/20, side by side.
 
-    The forest's five most important components are written beside the run log.
+    The forest's five most important components are written beside the run log, as the newest version of
+    ``r_component_importance``.
     """
     mi = model_input(spark, tables_dir, preset="r")
     results = []
@@ -312,5 +294,5 @@ def r_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         results.append({"model": name, "language": "r", "split": "80/20", "train_size": 0.8, **cells})
     forest = fitted_on_split(spark, mi, "RandomForest", 0.8, preset="r")[0]
     spark.createDataFrame(_component_ranking(forest, mi.k), "rank int, component string, importance double") \
-        .write.parquet(fresh_path(spark, "r_component_importance"))
+        .write.parquet(next_version(spark, lasting_path(spark, "r_component_importance", table_stamp(spark, tables_dir, "urls").origin)))
     return _run_rows(spark, results).drop("confusion_matrix")

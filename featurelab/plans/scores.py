@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from featurelab.operators import evaluation
 from featurelab.plans.shared import urls
 from featurelab.schema import URL_SCORES_SCHEMA
-from featurelab.session import fresh_path
+from featurelab.session import lasting_path
 from featurelab.sources.merge import merge_into
-from featurelab.sources.tables import read_table
+from featurelab.sources.tables import read_table, table_stamp
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,16 +87,11 @@ FROM c ORDER BY 1, 2, 3
 
 
 def latest_scores_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the scored rows into the current-predictions table, one row per URL and model.
-
-    The merge runs twice, the second time over the same rows, and must leave the table unchanged;
-    the returned table is the second merge's version.
-    """
-    scores = read_table(spark, tables_dir, "url_scores")
-    path = fresh_path(spark, "current_predictions")
-    merge_into(spark, path, scores, evaluation.latest_predictions)
-    return merge_into(spark, path, scores.select(*[f.name for f in URL_SCORES_SCHEMA.fields]),
-                      evaluation.latest_predictions)
+    """Merge the scored rows into the lasting current-predictions table, one row per URL and model."""
+    scores = read_table(spark, tables_dir, "url_scores").select(*[f.name for f in URL_SCORES_SCHEMA.fields])
+    stamp = table_stamp(spark, tables_dir, "url_scores")
+    path = lasting_path(spark, "current_predictions", stamp.origin)
+    return merge_into(spark, path, scores, evaluation.latest_predictions, stamp.content)
 
 
 LATEST_SCORES_UPSERT_SQL = """
@@ -107,6 +102,28 @@ SELECT url_id, model, run_id, prediction::SMALLINT AS prediction, score, scored_
 """
 
 
+def alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score from which each model should raise an alert (best F1), and how well its scores rank."""
+    current = evaluation.latest_predictions(read_table(spark, tables_dir, "url_scores"))
+    return evaluation.alert_thresholds(current, urls(spark, tables_dir))
+
+
+ALERT_THRESHOLDS_SQL = f"""
+WITH l AS ({LATEST_SCORES_UPSERT_SQL}),
+c AS (SELECT model, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM l JOIN urls USING (url_id) WHERE label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score) GROUP BY 1, 2),
+r AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY model) AS p,
+             sum(neg) OVER (PARTITION BY model) AS n
+      FROM c WINDOW w AS (PARTITION BY model ORDER BY score DESC)),
+f AS (SELECT *, 2.0::DOUBLE * tp / (p + tp + fp) AS f1 FROM r),
+b AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, score DESC) AS k FROM f),
+a AS (SELECT model, sum(pos + neg)::BIGINT AS scored_rows,
+             sum(neg * (tp - pos / 2.0::DOUBLE)) / NULLIF(any_value(p) * any_value(n), 0) AS auc FROM r GROUP BY 1)
+SELECT model, scored_rows, auc, score AS threshold, tp::DOUBLE / (tp + fp) AS precision,
+       {_ratio('tp', 'p')} AS recall, f1 FROM a JOIN b USING (model) WHERE k = 1
+"""
+
+
 def evaluate_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics per model over its latest prediction per URL."""
     current = evaluation.latest_predictions(read_table(spark, tables_dir, "url_scores"))

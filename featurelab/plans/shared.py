@@ -11,7 +11,10 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.operators.cleaning import clean_feature_table
-from featurelab.sources.tables import hadoop_fs, read_table, table_path, write_snapshot
+from featurelab.schema import PREPROCESSING_LOG_SCHEMA
+from featurelab.session import lasting_path
+from featurelab.sources.runlog import append_log
+from featurelab.sources.tables import read_table, table_path, table_stamp, write_snapshot
 
 _LOCK = threading.Lock()
 _CLEAN: dict[tuple, tuple[str, list[dict]]] = {}
@@ -22,11 +25,8 @@ def urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _source_key(spark: SparkSession, tables_dir: str, name: str) -> tuple:
-    """Application, table path and the table's modification time: a rewritten table is rebuilt."""
-    path = table_path(tables_dir, name)
-    fs, hpath = hadoop_fs(spark, path)
-    stamp = fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else None
-    return (spark.sparkContext.applicationId, path, stamp)
+    """Application, table path and the table's content stamp: a changed table is rebuilt."""
+    return (spark.sparkContext.applicationId, table_path(tables_dir, name), table_stamp(spark, tables_dir, name).content)
 
 
 def clean_urls_with_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
@@ -38,6 +38,11 @@ def clean_urls_with_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
             clean, log = clean_feature_table(urls(spark, tables_dir), materialize=lambda d: d.checkpoint())
             path = write_snapshot(clean, "clean_urls")
             log[-1]["rows_after"] = spark.read.parquet(path).count()
+            for step in log:
+                step["rows_affected"] = step["rows_before"] - step["rows_after"]
+            append_log(spark.createDataFrame(log, PREPROCESSING_LOG_SCHEMA),
+                       lasting_path(spark, "preprocessing_log", table_stamp(spark, tables_dir, "urls").origin),
+                       PREPROCESSING_LOG_SCHEMA)
             hit = (path, log)
             _CLEAN[key] = hit
     return spark.read.parquet(hit[0]), [dict(x) for x in hit[1]]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,5 +65,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def join_path(base: str, name: str) -> str:
-    return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+def lasting_path(spark: SparkSession, name: str, owner: str) -> str:
+    """Where a job keeps ``name`` between runs: the same place in every application.
+
+    It lies in ``spark.checkpoint.dir`` itself; ``owner`` says whose it is, for example the source
+    table's origin. Without that setting a local session keeps it until the session ends.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or work_dir(spark).rsplit("/", 1)[0]
+    return f"{base.rstrip('/')}/featurelab/{name}/{owner}"

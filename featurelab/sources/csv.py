@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text a feature file uses for a missing value.
-MISSING_TEXT = ["", "NA", "NaN", "nan"]
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+# A plain decimal, with sign and exponent allowed, or an infinity in any case.
+NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
 
 
 def parse_number(c: str):
-    """Lenient text-to-double: padding trimmed, inf/Infinity spellings kept, missing spellings and junk NULL."""
-    text = F.trim(F.col(c))
-    value = text.try_cast(T.DoubleType())
-    return F.when(text.isin(*MISSING_TEXT) | text.isNull(), F.lit(None).cast(T.DoubleType())).otherwise(
-        F.when(~F.isnan(value), value))
+    """Lenient text-to-double: padding trimmed, inf/Infinity spellings kept, all other text NULL."""
+    text = F.btrim(F.col(c), F.lit(WHITE_SPACE))
+    return F.when(text.rlike(NUMBER), text.try_cast(T.DoubleType()))
 
 
 def read_feature_csv(spark: SparkSession, path: str, label_column: str | None = None) -> DataFrame:

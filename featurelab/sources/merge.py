@@ -1,4 +1,4 @@
-"""Tables updated by merge: each merge writes a new version folder, readers take the newest.
+"""Tables kept between runs: each write adds a version folder, readers take the newest.
 
 A merge reads the current version, combines it with the incoming rows through an order-free,
 idempotent reduction (a max per key), and writes the result as the next version. The current
@@ -17,8 +17,8 @@ from featurelab.sources.tables import hadoop_fs
 _PREFIX = "version="
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of the table at ``path``, oldest first."""
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Folder names of the committed versions of the table at ``path``, oldest first."""
     fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -28,24 +28,35 @@ def versions(spark: SparkSession, path: str) -> list[int]:
         if status.isDirectory() and name.startswith(_PREFIX):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
+                found.append(name)
     return sorted(found)
 
 
+def next_version(spark: SparkSession, path: str, source: str = "") -> str:
+    """Folder for the version after the newest one; ``source`` marks what it was made from."""
+    found = versions(spark, path)
+    number = int(found[-1][len(_PREFIX):].split("-")[0]) + 1 if found else 1
+    return f"{path.rstrip('/')}/{_PREFIX}{number:08d}" + (f"-{source}" if source else "")
+
+
 def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
     """The newest committed version, or an empty table of ``schema``."""
     found = versions(spark, path)
     if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{_PREFIX}{found[-1]:08d}")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{found[-1]}")
 
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame,
-               reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``updates`` into the table at ``path`` with ``reduce`` and return the new version."""
-    current = read_current(spark, path, updates.schema)
-    merged = reduce(current.unionByName(updates))
+               reduce: Callable[[DataFrame], DataFrame], source: str = "") -> DataFrame:
+    """Merge ``updates`` into the table at ``path`` with ``reduce`` and return the new version.
+
+    If the newest version was made from the same ``source`` stamp, it is returned as it is.
+    """
     found = versions(spark, path)
-    target = f"{path.rstrip('/')}/{_PREFIX}{(found[-1] + 1 if found else 1):08d}"
+    if source and found and found[-1].endswith(f"-{source}"):
+        return spark.read.parquet(f"{path.rstrip('/')}/{found[-1]}")
+    merged = reduce(read_current(spark, path, updates.schema).unionByName(updates))
+    target = next_version(spark, path, source)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurelab.session import fresh_path
 
@@ -23,6 +27,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+class TableStamp(NamedTuple):
+    """Digests of a table's files: ``origin`` stays while files are added, ``content`` changes with any file."""
+    origin: str
+    content: str
+
+
+def table_stamp(spark: SparkSession, tables_dir: str, name: str) -> TableStamp:
+    """Stamp of table ``name`` from its oldest file and from the times and sizes of all its files.
+
+    A table that is written anew gets a new origin, so what was kept for the old one isn't mixed in.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, name))
+             .select("modificationTime", "path", "length"))
+    row = files.agg(F.min(F.struct("*")).alias("oldest"), F.count("*").alias("files"),
+                    F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("all")).first()
+    return TableStamp(*[sha256(repr(x).encode()).hexdigest()[:16] for x in (row["oldest"], row)])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan the Parquet table ``name`` of a table folder; filters and projections push into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -1,8 +1,8 @@
 """Running class balance of the feature table and running confusion counts of deployed models.
 
 Both read a table folder as a file stream, keep their counts in checkpointed streaming state
-(so a restart resumes exactly where it stopped, neither dropping nor recounting a file), and
-publish the complete result to a sink table after every micro-batch.
+(so a restart resumes exactly where it stopped, neither dropping nor recounting a file). After
+every micro-batch they publish either the complete result or the counts that the batch adds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from featurelab.functions.numeric import label_name, round_half_away
 from featurelab.operators.evaluation import CELLS
 from featurelab.schema import ID, LABEL
-from featurelab.sources.tables import is_folder, table_path
+from featurelab.sources.merge import next_version, read_current
+from featurelab.sources.tables import hadoop_fs, is_folder, table_path
+
+
+BATCH_BYTES = 200 << 30  # files that one micro-batch takes, so that a first run over a large table is cut up
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,27 +29,38 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option(
+        "maxBytesPerTrigger", BATCH_BYTES)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def _publish(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-    return write
+def run_to_end(counts: DataFrame, checkpoint: str, sink: str) -> DataFrame:
+    """Process everything available, resuming from ``checkpoint``, stop, and read the newest complete result."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(next_version(batch.sparkSession, sink))
 
+    counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
+    return read_current(counts.sparkSession, sink, counts.schema)
 
-def run_to_end(counts: DataFrame, checkpoint: str, sink: str) -> DataFrame:
-    """Process everything available, resuming from ``checkpoint``, stop, and read the sink."""
-    spark = counts.sparkSession
-    spark.createDataFrame([], counts.schema).write.mode("ignore").parquet(sink)
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_publish(sink))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(sink)
+
+def add_to_end(rows: DataFrame, keys: list[str], checkpoint: str, sink: str) -> DataFrame:
+    """Count everything new per ``keys``, resuming from ``checkpoint``, stop, and add up the counts of all batches.
+
+    Each micro-batch writes its few counts to a folder of its own, which a repeat of the batch replaces.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy(*keys).agg(F.count("*").alias("count")).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    spark = rows.sparkSession
+    rows.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
+    schema = rows.select(*keys, F.lit(0).cast("long").alias("count")).schema
+    fs, folder = hadoop_fs(spark, sink)
+    counts = spark.read.schema(schema).parquet(sink) if fs.exists(folder) else spark.createDataFrame([], schema)
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
 def class_counts(rows: DataFrame) -> DataFrame:
@@ -62,13 +77,15 @@ def class_balance_view(counts: DataFrame) -> DataFrame:
             .orderBy(F.col(LABEL).desc()))
 
 
-def model_confusion_counts(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Streaming confusion counts: repeats dropped by remembering every distinct row seen,
-    each row joined to its label, then counted per (model, actual, predicted)."""
+def labelled_predictions(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Streaming (model, actual, predicted) of every distinct prediction, once its URL's label is known.
+
+    Both inputs are streams. Repeats are dropped by remembering every distinct row seen, and the join
+    remembers both sides, so a label may arrive before or after the predictions.
+    """
     seen_once = scores.where(F.col("prediction").isNotNull()).dropDuplicates()
-    joined = seen_once.join(labels.select(ID, F.col(LABEL).alias("actual")), ID)
-    return joined.groupBy("model", F.col("actual").cast("smallint").alias("actual"),
-                          F.col("prediction").cast("smallint").alias("predicted")).agg(F.count(F.lit(1)).alias("count"))
+    return seen_once.join(labels.select(ID, F.col(LABEL).alias("actual")), ID).select(
+        "model", F.col("actual").cast("smallint").alias("actual"), F.col("prediction").cast("smallint").alias("predicted"))
 
 
 def full_confusion(counts: DataFrame) -> DataFrame:

@@ -206,7 +206,7 @@ def test_row_ids_are_dense_in_order(spark):
 
 
 def test_landed_lines_load_typed_rows(spark):
-    from featurelab.plans.landing import landed_rows
+    from featurelab.operators.ingest import settle_lines, typed_lines
     # Made-up landed lines: a copy, a later re-landing, an off-case class and messy numbers.
     rows = [("a.csv", 1, "2026-03-01 00:00:00", " 12 ", "inf", "phishing"),
             ("a.csv", 1, "2026-03-01 00:00:00", " 12 ", "inf", "phishing"),
@@ -217,7 +217,7 @@ def test_landed_lines_load_typed_rows(spark):
                                      "argPathRatio string, URL_Type_obf_Type string") \
         .withColumn("landed_at", F.to_timestamp("landed_at"))
     got = [(r["url_id"], r["label"], r["querylength"], r["argpathratio"], r["source_file"]) for r in
-           landed_rows(df).orderBy("url_id").collect()]
+           settle_lines(typed_lines(df)).where("reject_reason IS NULL").orderBy("url_id").collect()]
     assert got == [(1, 1, 12.0, INF, "a.csv"), (2, 0, 7.0, 0.5, "a.csv")]
 
 
