@@ -49,10 +49,13 @@ def dedup_keep_first(df: DataFrame, columns: list[str], id_col: str = ID,
     """One row per group of rows equal on ``columns`` (NULL matching NULL), keeping the smallest id.
 
     Returns ``columns``, the kept id, the ``carry`` columns of that same row, and ``copies``.
-    ``min`` over a struct led by the id picks the first row in one partial aggregation, so a
-    group of copies holding a third of the table is combined on each partition before the shuffle.
+    Copies are combined on each partition before the shuffle, so a group may hold a third of the
+    table. Without ``carry`` a plain ``min`` keeps this a hash aggregation; with it, ``min`` over a
+    struct led by the id picks the first row, which needs a sort.
     """
-    carry = carry or []
+    if not carry:
+        return df.groupBy(*columns).agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("copies")) \
+            .select(id_col, *columns, "copies")
     first = F.min(F.struct(F.col(id_col), *[F.col(c) for c in carry])).alias("_first")
     grouped = df.groupBy(*columns).agg(first, F.count(F.lit(1)).alias("copies"))
     return grouped.select(F.col(f"_first.{id_col}").alias(id_col), *columns,

@@ -49,20 +49,27 @@ def compare_feature_means(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def surviving_rows(raw: DataFrame, clean: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` smallest ids present on both sides, raw and clean length and entropy side by side."""
+    """The ``n`` smallest clean ids, raw and clean length and entropy side by side.
+
+    Every clean id is a raw one, so the few clean rows are picked before the join.
+    """
     r = raw.select(ID, LABEL, F.col("urllen").alias("raw_urllen"), F.col("entropy_url").alias("raw_entropy"))
     c = clean.select(ID, F.col("urllen").alias("clean_urllen"), F.col("entropy_url").alias("clean_entropy"))
-    return (r.join(c, ID).orderBy(ID).limit(n)
+    return (r.join(F.broadcast(c.orderBy(ID).limit(n)), ID).orderBy(ID)
             .select(ID, LABEL, "raw_urllen", "clean_urllen", "raw_entropy", "clean_entropy"))
 
 
 def row_lineage(raw: DataFrame, clean: DataFrame, n: int = 15) -> DataFrame:
-    """Raw rows with their clean counterpart if any, removed rows first, then by id; first ``n``."""
+    """Raw rows with their clean counterpart if any, removed rows first, then by id; first ``n``.
+
+    The first ``n`` removed rows come from a join on ids alone; the first ``n`` kept ones fill up.
+    """
     r = raw.select(ID, LABEL, "urllen")
     c = clean.select(F.col(ID).alias("clean_id"), F.col("urllen").alias("clean_urllen"))
-    return (r.join(c, r[ID] == c["clean_id"], "left")
-            .orderBy(F.col("clean_id").asc_nulls_first(), F.col(ID)).limit(n)
-            .select(ID, LABEL, "urllen", "clean_id", "clean_urllen"))
+    removed = r.join(clean.select(ID), ID, "left_anti").orderBy(ID).limit(n).select(
+        "*", F.lit(None).cast("long").alias("clean_id"), F.lit(None).cast("double").alias("clean_urllen"))
+    kept = r.join(F.broadcast(c.orderBy("clean_id").limit(n)), F.col(ID) == F.col("clean_id"))
+    return removed.unionByName(kept).orderBy(F.col("clean_id").asc_nulls_first(), ID).limit(n)
 
 
 def removed_row_count(raw: DataFrame, clean: DataFrame) -> DataFrame:

@@ -189,11 +189,24 @@ def _hull(points: np.ndarray) -> np.ndarray:
     return np.array(lower[:-1] + upper[:-1])
 
 
+def _outer(points: np.ndarray, directions: int = 32) -> np.ndarray:
+    """``points`` without those clearly inside the polygon of the farthest points in some fixed directions."""
+    angles = np.linspace(0, 2 * np.pi, directions, endpoint=False)
+    corners = _hull(points[np.argmax(points @ np.stack([np.cos(angles), np.sin(angles)]), axis=0)])
+    if len(corners) < 3:
+        return points
+    margin = 1e-9 * np.ptp(corners, axis=0).max() ** 2
+    inside = np.ones(len(points), bool)
+    for (x, y), (dx, dy) in zip(corners, np.roll(corners, -1, axis=0) - corners):
+        inside &= dx * (points[:, 1] - y) - dy * (points[:, 0] - x) > margin
+    return points[~inside]
+
+
 def class_hulls(points: DataFrame, x: str = "pc1", y: str = "pc2", group: str = LABEL) -> DataFrame:
     """Convex hull of each class's points: (label, vertex, pc1, pc2), counter-clockwise.
 
-    Each partition reduces its points to local hull vertices per class; only those vertices are
-    shuffled, and one small merge per class builds the final hull.
+    Each partition discards inner points and reduces the rest to local hull vertices per class; only
+    those vertices are shuffled, and one merge per class builds the final hull the same way.
     """
     schema = f"{group} smallint, {x} double, {y} double"
 
@@ -204,12 +217,12 @@ def class_hulls(points: DataFrame, x: str = "pc1", y: str = "pc2", group: str =
                 pts = part[[x, y]].to_numpy(dtype="float64")
                 if key in running:
                     pts = np.vstack([running[key], pts])
-                running[key] = _hull(pts)
+                running[key] = _hull(_outer(pts))
         for key, h in running.items():
             yield pd.DataFrame({group: np.full(len(h), key, dtype="int16"), x: h[:, 0], y: h[:, 1]})
 
     def merge(pdf):
-        h = _hull(pdf[[x, y]].to_numpy(dtype="float64"))
+        h = _hull(_outer(pdf[[x, y]].to_numpy(dtype="float64")))
         return pd.DataFrame({group: np.full(len(h), pdf[group].iloc[0], dtype="int16"),
                              "vertex": np.arange(1, len(h) + 1, dtype="int32"), x: h[:, 0], y: h[:, 1]})
 
