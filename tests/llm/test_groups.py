@@ -68,6 +68,17 @@ def test_shards_are_even_and_keep_groups_together(spark, odd_docs, no_docs):
     assert shards.balanced_shards(no_docs, ["doc_id"], "text", 4).count() == 0
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    sizes = [90, 80, 70, 60, 60, 50, 45, 40, 35, 30, 3, 3, 3]
+    links = [g for g, size in enumerate(sizes) for _ in range(size)]
+    docs = spark.createDataFrame(list(enumerate(links + [None] * (1000 - len(links)))), "doc_id long, link long")
+    for frame, shards_, whole in ((docs, 10, range(10)), (docs.where("link >= 10 or doc_id >= 900"), 5, range(10, 13))):
+        got = shards.balanced_shards(frame, ["doc_id", "link"], "link", shards_).collect()
+        held = Counter(r.shard for r in got)
+        assert len(got) == frame.count() and len(held) == shards_ and max(held.values()) - min(held.values()) <= 1
+        assert all(len({r.shard for r in got if r.link == g}) == 1 for g in whole)
+
+
 def test_copied_and_reworded_items_are_found(spark, odd_docs, no_docs):
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("abcdefghij"), 6))
