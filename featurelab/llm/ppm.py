@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from math import lgamma, log, log10
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
+from math import log, log10
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from featurelab.llm.tables import stored
-from featurelab.llm.terms import count_terms, sum_prices, vocabulary
+from featurelab.llm.text import with_fields
 
 END = b"\t"  # the end of a text as a token; white space never occurs inside a word
 ALPHABET = 256
+BLOCK_BYTES = 64 << 20  # text whose distinct words and steps are listed together
+ROWS = 300  # documents taken at a time
+LISTED = 1 << 16  # entries of a list row
+MERGED = 1 << 20  # listed steps that wait to be merged
 
 
 def text_tokens(text: bytes) -> list[bytes]:
@@ -20,13 +31,20 @@ def text_tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def byte_steps(word: bytes, order: int) -> list[bytes]:
-    """For each byte of a word and its closing space: up to ``order`` bytes of context, then the byte.
+def byte_steps(lines: list[bytes], order: int) -> np.ndarray:
+    """For each byte of each line, line after line: ``order`` bytes of context and the byte, as one big-endian number.
 
-    A leading space marks the start of the word and is part of the context.
+    Contexts run over the whole line. Before it stand line feeds, which no line holds, and a space,
+    so that its first word starts like any other.
     """
-    line = b" " + word + b" "
-    return [line[max(0, i - order):i + 1] for i in range(1, len(line))]
+    start = b"\n" * (order - 1) + b" " if order else b""
+    data = np.frombuffer(b"".join([start + line for line in lines]), np.uint8).astype(np.int64)
+    steps = data.copy()
+    for i in range(1, order + 1):
+        steps[i:] |= data[:-i] << 8 * i
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    inside = np.repeat(np.tile([False, True], len(lines)), np.stack([np.full(len(lines), order), lengths], 1).ravel())
+    return steps[inside]
 
 
 def step_prices(steps: DataFrame) -> DataFrame:
@@ -41,21 +59,28 @@ def step_prices(steps: DataFrame) -> DataFrame:
     """
     head, tail = "substring({0}, 1, octet_length({0}) - 1)", "substring({0}, 2, octet_length({0}) - 1)"
     context = F.expr(head.format("piece")).alias("context")
-    pieces = steps.select("term", "total", F.explode(F.sequence(F.lit(1), F.octet_length("term"))).alias("k")) \
-        .select("term", "total", F.expr("substring(term, octet_length(term) - k + 1, k)").alias("piece"))
-    counts = stored(pieces.groupBy("piece").agg(F.sum("total").alias("n")), "trie")
+
+    def suffixes(steps: DataFrame) -> DataFrame:
+        return steps.select("*", F.explode(F.sequence(F.lit(1), F.octet_length("term"))).alias("k")) \
+            .withColumn("piece", F.expr("substring(term, octet_length(term) - k + 1, k)"))
+
+    counts = stored(suffixes(steps.select("term", "total")).groupBy("piece").agg(
+        F.sum("total").alias("n"), F.max(F.col("k") == F.octet_length("term")).alias("asked")), "trie")
     seen = counts.where("n > 0")
     nodes = seen.groupBy(context).agg(F.sum("n").alias("t"), F.count("*").alias("d"))
+    # A step seen in its own context needs no shorter one.
+    direct = seen.where("asked").select("piece", "n", context).join(nodes, "context") \
+        .select(F.col("piece").alias("term"), F.log10(F.col("n") / (F.col("t") + F.col("d"))).alias("price"))
+    unseen = suffixes(counts.where("asked and n = 0").select(F.col("piece").alias("term"))).select("term", "piece", context)
+    tried = unseen.select("context").distinct()
     excluded = seen.where("octet_length(piece) > 1").select(context, F.expr(tail.format("piece")).alias("piece")) \
-        .join(seen, "piece").groupBy("context").agg(F.sum("n").alias("x"))
+        .join(tried, "context", "left_semi").join(seen, "piece").groupBy("context").agg(F.sum("n").alias("x"))
     above = nodes.select(F.col("context").alias("shorter"), F.col("t").alias("t_up"), F.col("d").alias("d_up"))
-    nodes = nodes.join(excluded, "context", "left").withColumn("shorter", F.when(F.octet_length("context") > 0, F.expr(tail.format("context")))) \
-        .join(above, "shorter", "left") \
+    nodes = nodes.join(tried, "context", "left_semi").join(excluded, "context", "left") \
+        .withColumn("shorter", F.when(F.octet_length("context") > 0, F.expr(tail.format("context")))).join(above, "shorter", "left") \
         .select("context", "t", "d", (F.col("t_up") - F.col("x")).alias("t_left"), (F.col("d_up") - F.col("d")).alias("d_left"))
-    facts = counts.select("piece", context, F.when(F.col("n") > 0, F.col("n")).alias("n")).join(nodes, "context").drop("context")
-
-    chain = pieces.select("term", "piece").join(facts, "piece").groupBy("term").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.octet_length("piece")).alias("k"), "n", "t", "d", "t_left", "d_left"))).alias("path"))
+    paths = unseen.join(nodes, "context").join(seen.select("piece", "n"), "piece", "left").groupBy("term").agg(F.array_sort(F.collect_list(
+        F.struct((-F.octet_length("piece")).alias("k"), "n", "t", "d", "t_left", "d_left"))).alias("path"))
 
     def follow(state: Column, node: Column) -> Column:
         t = F.coalesce(state["t"], node["t"]).cast("double")
@@ -69,16 +94,60 @@ def step_prices(steps: DataFrame) -> DataFrame:
 
     none = F.lit(None).cast("double")
     start = F.struct(F.lit(False).alias("done"), F.lit(0.0).alias("cost"), none.alias("t"), none.alias("d"), none.alias("seen"))
-    last = chain.select("term", F.aggregate("path", start, follow).alias("s"))
-    return last.select("term", F.when(F.col("s.done"), F.col("s.cost")).otherwise(
-        F.col("s.cost") - F.log10(F.greatest(F.lit(1.0), ALPHABET - F.col("s.seen")))).alias("price"))
+    last = paths.select("term", F.aggregate("path", start, follow).alias("s"))
+    return direct.union(last.select("term", F.when(F.col("s.done"), F.col("s.cost")).otherwise(
+        F.col("s.cost") - F.log10(F.greatest(F.lit(1.0), ALPHABET - F.col("s.seen")))).alias("price")))
+
 
+def merge_counts(lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct steps of several (steps, counts) lists, and their summed counts."""
+    step, own = np.unique(np.concatenate([s for s, _ in lists]), return_inverse=True)
+    return step, np.bincount(own, np.concatenate([n for _, n in lists])).astype(np.int64)
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural log of the gamma function for x >= 1, to about 1e-12."""
-    shift = np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6))
-    y = x + 7
-    return (y - 0.5) * np.log(y) - y + 0.5 * log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
+
+def list_blocks(rows: DataFrame, order: int) -> DataFrame:
+    """Stored (id, learned, block, line) of every text, and lists of each block's distinct words and steps.
+
+    A line is the text's tokens with single spaces between them. ``word_n`` and ``step_n`` count
+    occurrences in learned texts. A block closes once it has read BLOCK_BYTES of text.
+    """
+    keep = ["id", "learned"]
+    schema = with_fields(rows, keep, "block long, line binary, word array<binary>, word_n array<long>, step array<long>, step_n array<long>")
+    arrow = to_arrow_schema(schema)
+
+    def lists(block: int, words: tuple[Counter, set], steps: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        word = list(words[0].keys() | words[1])
+        word_n = [words[0][w] for w in word]
+        step, step_n = merge_counts(steps)
+        for i in range(0, max(len(word), len(step)), LISTED):
+            made = [[None], [None], [block], [None], *[[c[i:i + LISTED]] for c in (word, word_n, step, step_n)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(made, arrow.types)], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, words, steps = TaskContext.get().partitionId() << 24, 0, (Counter(), set()), []
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
+            lines: list[bytes] = []
+            sides: tuple[list[bytes], list[bytes]] = [], []
+            for text, learned in zip(batch.column(2), batch.column(1).to_pylist()):
+                tokens = text_tokens(text.as_buffer().to_pybytes() if text.is_valid else b"")
+                words[0 if learned else 1].update(tokens)
+                lines.append(b" ".join(tokens))
+                sides[0 if learned else 1].append(lines[-1])
+            for side, counts in zip(sides, (1, 0)):
+                step, n = np.unique(byte_steps(side, order), return_counts=True)
+                steps.append((step, n * counts))
+            if sum(len(s) for s, _ in steps[1:]) > max(MERGED, len(steps[0][0])):
+                steps = [merge_counts(steps)]
+            made = [pa.array([block] * len(lines)), pa.array(lines, type=pa.binary()), *[pa.nulls(len(lines), t) for t in arrow.types[4:]]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *made], schema=arrow)
+            size += sum(map(len, lines))
+            if size >= BLOCK_BYTES:
+                yield from lists(block, words, steps)
+                block, size, words, steps = block + 1, 0, (Counter(), set()), []
+        if steps:
+            yield from lists(block, words, steps)
+
+    return stored(rows.select(*keep, F.col("text").cast("binary")).mapInArrow(run, schema), "lines")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text: str = "text", order: int = 5,
@@ -87,35 +156,70 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text:
 
     The model learns from all documents where ``learn`` holds and scores all of them. It predicts a
     token from what the document has shown so far, escaping with prior/(prior + tokens so far) to
-    the corpus: its word counts and, by a further escape, the byte trie with up to ``order`` bytes
-    of context within the word. The code length of a document depends on its token counts alone,
-    so each distinct word is spelled once. ``score`` is the text's log10 probability;
-    ``base_score`` is that of an add-one word model.
+    the corpus: in equal parts its word counts and the byte trie, whose contexts of up to ``order``
+    bytes (7 at most) run across words, so that word order counts. ``score`` is the text's log10
+    probability; ``base_score`` is that of an add-one word model.
     Null texts are empty and hold the end token alone; with nothing to learn from, every byte is
     equally likely. Repeated rows count and are scored as often as they occur.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text).alias("text")) \
-        .withColumn("weight", F.col("learned").cast("long"))
-    counted = count_terms(rows, ["id", "learned"], "text", text_tokens, weight="weight")
-    words = stored(vocabulary(counted), "words")
-    n, v = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
-
-    steps = count_terms(words, ["term", "total"], "term", lambda word: byte_steps(word, order), weight="total", block_bytes=4 << 20) \
-        .withColumnsRenamed({"term": "word", "total": "seen"})
-    prices = step_prices(stored(vocabulary(steps), "steps")) if n else lambda terms: [-log10(ALPHABET)] * len(terms)
-    spelled = sum_prices(steps, ["word", "seen"], prices, ["price"])
-    known, new = F.col("seen") / F.lit(float(max(1, n + v))), F.lit(log10(v / (n + v)) if v else 0.0) + F.col("price")
-    priced = spelled.select(
-        F.col("word").alias("term"), F.when(F.col("seen") > 0, F.log10(known + F.pow(F.lit(10.0), new))).otherwise(new).alias("score"),
-        F.lit(1.0).alias("n_tokens"), (F.col("seen") > 0).cast("double").alias("n_known"),
-        F.log10((F.col("seen") + 1) / F.lit(float(n + v + 1))).alias("base_score"))
-
-    def adapted(times: np.ndarray, price: np.ndarray) -> np.ndarray:
-        drawn = price * log(10) + log(prior)
-        x = np.exp(drawn)
-        return (drawn + log_gamma(times + x) - log_gamma(1 + x)) / log(10)
-
-    out = sum_prices(counted, ["id", "learned"], priced, ["n_tokens", "n_known", "base_score", "score"], {"score": adapted})
-    length = F.udf(lambda tokens: (lgamma(tokens + prior) - lgamma(prior)) / log(10), "double")
-    return out.select(F.col("id").alias(id_column), "learned", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
-                      F.lit(n).cast("long").alias("train_tokens"), "base_score", (F.col("score") - length("n_tokens")).alias("score"))
+    if order > 7:
+        raise ValueError("order is 7 at most")
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text).alias("text"))
+    blocks = list_blocks(rows, order)
+    lists = blocks.where("word is not null")
+    word_lists = lists.selectExpr("block", "inline(arrays_zip(word, word_n))")
+    step_lists = lists.selectExpr("block", "inline(arrays_zip(step, step_n))")
+    words = stored(word_lists.groupBy("word").agg(F.sum("word_n").alias("seen")), "words")
+    n, v = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
+
+    if n:
+        term = F.unhex(F.substring(F.lpad(F.hex("step"), 16, "0"), 15 - 2 * order, 2 * order + 2)).alias("term")
+        # Each step keeps the blocks that ask for its price, so that their lists are shuffled once.
+        totals = stored(step_lists.groupBy("step").agg(F.sum("step_n").alias("total"), F.collect_list("block").alias("blocks")), "steps")
+        prices = step_prices(totals.select(term, "total")).select(F.conv(F.hex("term"), 16, -10).cast("long").alias("step"), "price")
+        priced = totals.join(prices, "step").select(F.explode("blocks").alias("block"), "step", "price")
+    else:
+        priced = step_lists.withColumn("price", F.lit(-log10(ALPHABET)))
+    facts = priced.select(F.col("block").alias("place"), "step", F.lit(None).cast("binary").alias("word"), F.col("price").alias("value")) \
+        .union(word_lists.join(words, "word").select("block", F.lit(None).cast("long"), "word", F.col("seen").cast("double")))
+    schema = with_fields(blocks, ["id", "learned"], "n_tokens long, n_known long, base_score double, score double")
+    arrow = to_arrow_schema(schema)
+    half = 0.5 if n else 1.0
+
+    def score(lines: list[bytes], steps: pd.Index, price: np.ndarray, places: dict[bytes, int], counts: np.ndarray) -> list[np.ndarray]:
+        found = [line.split(b" ") for line in lines]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        first = np.cumsum(lengths) - lengths
+        tokens = list(chain.from_iterable(found))
+        own = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
+        # A word is spelled with its closing space, which the end token doesn't have.
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
+        sizes[first + lengths - 1] -= 1
+        spelled = np.add.reduceat(price[steps.get_indexer(byte_steps(lines, order))], np.cumsum(sizes) - sizes)
+
+        key = np.repeat(np.arange(len(found)) << 32, lengths) | own
+        by_word = np.argsort(key, kind="stable")
+        runs = np.flatnonzero(np.diff(key[by_word], prepend=-1))
+        before = np.empty(len(key), np.int64)
+        before[by_word] = np.arange(len(key)) - np.repeat(runs, np.diff(runs, append=len(key)))
+        so_far = np.arange(len(key)) - np.repeat(first, lengths)
+        seen = counts[own]
+        with np.errstate(divide="ignore"):
+            shown = np.log(before + prior * half * seen / max(1, n))
+        drawn = np.logaddexp(shown, log(prior * half) + spelled * log(10)) - np.log(so_far + prior)
+        return [lengths, *[np.add.reduceat(x, first) for x in (
+            (seen > 0).astype(np.int64), np.log10((seen + 1) / (n + v + 1)), drawn / log(10))]]
+
+    def add_up(rows: pa.Table, facts: pa.Table) -> pa.Table:
+        spelled = facts.filter(facts["step"].is_valid())
+        known = facts.filter(facts["word"].is_valid())
+        steps, price = pd.Index(spelled["step"].to_numpy()), spelled["value"].to_numpy()
+        places = {w: i for i, w in enumerate(known["word"].to_pylist())}
+        counts = known["value"].to_numpy()
+        made = [score(rows["line"].slice(i, ROWS).to_pylist(), steps, price, places, counts) for i in range(0, rows.num_rows, ROWS)]
+        return pa.Table.from_arrays([rows["id"], rows["learned"], *[pa.array(np.concatenate(c)) for c in zip(*made)]], schema=arrow)
+
+    out = blocks.where("line is not null").select("id", "learned", "block", "line").groupBy("block") \
+        .cogroup(facts.groupBy("place")).applyInArrow(add_up, schema)
+    return out.select(F.col("id").alias(id_column), "learned", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+                      "base_score", "score")

@@ -30,8 +30,8 @@ def test_trie_probabilities_sum_to_one(spark):
     words = {b"banana": 3, b"band": 2, b"nab": 1}
     steps = Counter()
     for word, times in words.items():
-        for step in ppm.byte_steps(word, 3):
-            steps[step] += times
+        for step in ppm.byte_steps([word + b" "], 3).tolist():
+            steps[step.to_bytes(4)] += times
     contexts = {s[:-1] for s in steps} | {b"zan", b" x"}
     rows = [(bytearray(c + bytes([b])), steps[c + bytes([b])]) for c in contexts for b in range(256)]
     priced = ppm.step_prices(spark.createDataFrame(rows, "term binary, total long")).collect()
@@ -48,8 +48,14 @@ def test_scoring_without_training_rows(odd_docs, no_docs):
     assert ppm.score_texts(no_docs, F.lit(True)).count() == 0
 
 
-def test_log_gamma():
-    assert np.allclose(np.exp(ppm.log_gamma(np.array([1.0, 2, 3, 4, 5]))), [1, 1, 2, 6, 24])
+def test_word_order_counts(spark):
+    """Made-up texts: a copied passage is likelier than the same words in another order."""
+    words = PROSE.split()
+    shuffled = np.random.default_rng(6).permutation(words).tolist()
+    rows = [(i, PROSE) for i in range(20)] + [(100, PROSE), (101, " ".join(shuffled))]
+    got = {r.doc_id: r for r in ppm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 5
 
 
 def toxic_rows(spark):
