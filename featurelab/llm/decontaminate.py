@@ -103,6 +103,21 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - left.bit_count()
 
 
+def regions(near: dict[int, float], span: int) -> list[tuple[int, int, float]]:
+    """(first start, last start, best similarity) of each run of overlapping passages.
+
+    ``near`` maps starts, in rising order, to similarities. A run longer than ``span`` words is
+    continued in a new region, so that words from far apart don't add up to an item.
+    """
+    found: list[tuple[int, int, float]] = []
+    for start, similarity in near.items():
+        if found and start < found[-1][1] + PASSAGE and start <= found[-1][0] + span:
+            found[-1] = found[-1][0], start, max(found[-1][2], similarity)
+        else:
+            found.append((start, start, similarity))
+    return found
+
+
 class Searcher:
     """Compares documents with a block of benchmark items."""
 
@@ -134,20 +149,25 @@ class Searcher:
         ends = np.minimum(starts + PASSAGE, len(terms))
         # A passage whose weight lies mostly on words that no item has is near none of them.
         starts = starts[sums[1][ends] - sums[1][starts] >= 0.3 * (sums[0][ends] - sums[0][starts])]
-        best: dict[int, tuple[float, int]] = {}
+        hits: dict[int, dict[int, float]] = {}
         for i in range(0, len(starts), 256):
             some = starts[i:i + 256]
             inside = np.minimum(some[:, None] + np.arange(PASSAGE), len(terms) - 1)
             near = self.unit(self.vectors[terms[inside]].sum(1)) @ self.targets.T
             for row, target in zip(*np.nonzero(near >= self.near)):
-                item = int(self.owner[target])
-                best[item] = max(best.get(item, (0.0, 0)), (float(near[row, target]), int(some[row])))
+                own, start = hits.setdefault(int(self.owner[target]), {}), int(some[row])
+                own[start] = max(own.get(start, 0.0), float(near[row, target]))
         found = []
-        for item, (similarity, start) in best.items():
+        for item, own in hits.items():
             item_id, wanted, answer = self.items[item]
-            first, end = max(0, start - len(wanted)), min(len(words), start + PASSAGE + len(wanted))
-            share = common_words(wanted, words[first:end]) / len(wanted)
-            if share >= self.copied or share >= self.reworded and 2 * len(answer.intersection(words[first:end])) > len(answer):
+            leaks = []
+            for start, last, similarity in regions(own, len(wanted)):
+                first, end = max(0, start - len(wanted)), min(len(words), last + PASSAGE + len(wanted))
+                share = common_words(wanted, words[first:end]) / len(wanted)
+                if share >= self.copied or share >= self.reworded and 2 * len(answer.intersection(words[first:end])) > len(answer):
+                    leaks.append((share, similarity, first, end))
+            if leaks:
+                share, similarity, first, end = max(leaks)
                 found.append((item_id, similarity, share, first, end))
         return found
 
@@ -158,8 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """(id, item_id, similarity, share, first_word, end_word): one row per document and item found in it.
 
     Passages of documents and items meet in a latent space of their TF-IDF weights. Where their
-    cosine is at least ``near``, the longest common subsequence of the item and the words around the
-    passage decides: a ``copied`` share of the item is a leak, and so is a ``reworded`` share that
+    cosine is at least ``near``, overlapping passages form a region, and the longest common subsequence
+    of the item and the words in and around each region decides: a ``copied`` share of the item is a leak, and so is a ``reworded`` share that
     also keeps most of the answer. Without an ``answer`` column, the item's four rarest words stand
     for it. Whole texts are searched; the benchmark is taken in blocks of BLOCK items, with one scan
     of the documents each. Null and empty texts and items match nothing. Repeated rows are all found.

@@ -96,6 +96,21 @@ def test_copied_and_reworded_items_are_found(spark, odd_docs, no_docs):
     assert decontaminate.find_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_a_nearer_passage_does_not_hide_a_leak(spark):
+    """Made-up words: an item's words in reverse order are nearer to it than its changed copy further on."""
+    rng = np.random.default_rng(7)
+    word = lambda: "".join(rng.choice(list("abcdefghij"), 6))
+    items = [[word() for _ in range(30)] for _ in range(40)]
+    changed = [w if i % 7 else word() for i, w in enumerate(items[1])]
+    filler = lambda: [word() for _ in range(198)]
+    turned = items[1][::-1]
+    docs = [filler() + turned + filler() + changed + filler(), filler() + turned + filler(), *[filler() for _ in range(30)]]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = decontaminate.find_leaks(frame, benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in got] == [(0, 1)] and got[0].first_word <= 430 and got[0].end_word >= 460
+
+
 def test_longest_common_subsequence():
     def table(a, b):
         best = [0] * (len(b) + 1)
