@@ -8,11 +8,16 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm import bpe, decontaminate, importance, ppm, quality, records, shards, simhash, token_counts, toxicity
+from featurelab.llm import (alignment, bpe, decontaminate, importance, merkle, mixing, ppm, quality, records, shards, simhash,
+                            token_counts, toxicity)
+from featurelab.llm.tables import stored
 from featurelab.session import fresh_path
 
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 RECORD_END = 2
+SHORT_WORDS = 20  # a text of so many words has about half the odds of a long one to be drawn into the mix
 TARGET_ROWS = 50_000  # documents labelled good that the target model learns from, at most
 
 
@@ -100,3 +105,35 @@ def resample_like_good_documents(spark: SparkSession, tables_dir: str) -> DataFr
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS).withColumn("good", F.lit(True))
     docs = table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
     return importance.resample(docs, F.col("good"), 0.8)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer group together in every document."""
+    left, right = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_BPE, PIECE_BPE))
+    aligned = alignment.align_tokens(table(spark, tables_dir, "documents"), left, right)
+    groups = F.when(F.col("n_left") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.select("doc.doc_id", "n_left", "n_right", groups.alias("groups_sha256"), "links"), "aligned")
+    n_links = F.size("links").cast("long")
+    return alignment.weigh_links(aligned, alignment.aligner(left, right).right.get_piece_size()).select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), n_links.alias("n_groups"), n_links.alias("n_links"),
+        "weight.n_best", "weight.count_sum", "groups_sha256")
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest digests of every document, and whether a row tampered with in every seventh id still passes its proof."""
+    docs = table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [F.col("n_chars") + 1 if name == 3 else field for name, field in enumerate(fields)]
+    tampered = F.when((id_fold(7) == 0) & F.col("n_chars").isNotNull(), merkle.row_digest(*changed))
+    proofs = merkle.manifest(docs, merkle.row_digest(*fields), keep=("doc_id", tampered.alias("tampered")))
+    folded = merkle.fold(F.coalesce("doc.tampered", "leaf"), F.col("path"))
+    return proofs.select("doc.doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources, half as large again as the corpus, takes from every document."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    size = F.coalesce(words, F.lit(0))
+    mixed = mixing.mix_sources(table(spark, tables_dir, "documents"), size, [3, 1, 2], prefer=(size + 1) / (size + SHORT_WORDS))
+    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken")
