@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: floa
         lambda done, x: F.when(x["best"]["size"] <= done["gap"], F.struct(
             (done["gap"] - x["best"]["size"]).alias("gap"), F.array_append(done["rows"], x["best"]["row"]).alias("rows"))).otherwise(done))
     fill = spare.groupBy("of", "gap").agg(filled["rows"].alias("fill")).select(F.col("of").alias("filled"), "fill")
-    last = last.join(fill, last["of"].eqNullSafe(fill["filled"]), "left")
+    last = stored(last.join(fill, last["of"].eqNullSafe(fill["filled"]), "left").drop("filled"), "filled")
 
     extra = F.coalesce(drawn | F.coalesce(F.array_contains("fill", F.col("row")), F.lit(False)), F.lit(False))
     return ranked.join(last, ranked["source"].eqNullSafe(last["of"]), "left").select(
