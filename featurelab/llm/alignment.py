@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.text import map_texts
 
-CACHED_WORDS = 400_000  # per Python worker; then the store starts afresh
+CACHED_WORDS = 250_000  # per Python worker; then the store starts afresh
 BREAKS = " \n"  # white space at which a word may start
 MARK = "▁"  # how a piece writes a space
 
@@ -171,9 +171,7 @@ def weigh_links(aligned: DataFrame, right_size: int) -> DataFrame:
     @F.pandas_udf("n_best long, count_sum long")
     def weighed(links: pd.Series) -> pd.DataFrame:
         link, count, best = sent.value
-        ends = np.cumsum([0, *map(len, links)])
-        at = np.searchsorted(link, np.concatenate([np.zeros(0, np.int64), *links]))
-        sums = [np.concatenate([[0], np.cumsum(x[at])]) for x in (best, count)]
-        return pd.DataFrame({"n_best": np.diff(sums[0][ends]), "count_sum": np.diff(sums[1][ends])})
+        places = (np.searchsorted(link, own) for own in links)  # text by text: a batch holds millions of links
+        return pd.DataFrame([(best[at].sum(), count[at].sum()) for at in places], columns=["n_best", "count_sum"], dtype="int64")
 
     return aligned.withColumn("weight", weighed("links"))
