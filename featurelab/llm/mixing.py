@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: floa
     plan = stored(targets.withColumn("copies", F.floor(ratio + 1e-9)).withColumn(
         "room", F.greatest(F.lit(0.0), F.col("target") - F.col("copies") * F.col("source_size"))), "targets")
 
-    chance = F.greatest(F.lit(1e-9), F.col("room") / F.greatest("source_size", F.lit(1)))
+    chance = F.greatest(F.lit(1e-15), F.col("room") / F.greatest("source_size", F.lit(1)))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = uniform / (1 - uniform) / (chance / (1 - chance) * F.col("prefer"))
     ranked = rows.join(plan, rows["source"].eqNullSafe(plan["source"])).drop(plan["source"]) \
@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: floa
     key = F.struct("rank", "size", "row")
 
     # The part of the rank's range in which each source's sample ends, then the last document that fits.
-    parts = ranked.groupBy("source", "room", "part").agg(F.sum("size").alias("words"))
+    parts = ranked.where("room > 0").groupBy("source", "room", "part").agg(F.sum("size").alias("words"))
     before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     ends = parts.withColumn("before", before).where("before <= room and before + words > room") \
