@@ -17,13 +17,16 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurelab.llm.text import map_texts
 
-CACHED_WORDS = 250_000  # per Python worker; then the store starts afresh
+CACHED_WORDS = 150_000  # per Python worker; then the store starts afresh
+LEARNT = 2000  # new words aligned at a time
+ROWS = 250  # texts at a time
 BREAKS = " \n"  # white space at which a word may start
 MARK = "▁"  # how a piece writes a space
 
@@ -94,7 +97,9 @@ class Aligner:
             split.append(self.word.findall(" " + plain) if plain and len(plain.encode()) == len(text) else [])
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        self.learn(list({w for words in split for w in words} - self.words.keys()))
+        new = list({w for words in split for w in words} - self.words.keys())
+        for start in range(0, len(new), LEARNT):
+            self.learn(new[start:start + LEARNT])
         known = self.words.__getitem__
         for words in split:
             found = list(map(known, words))
@@ -152,11 +157,11 @@ def align_tokens(docs: DataFrame, left_path: str, right_path: str, text: str = "
     """
     rows = docs.select(F.struct(*keep).alias("doc"), F.col(text).alias("text"))
     return map_texts(rows, "text", ["doc"], lambda texts: aligner(left_path, right_path).texts(texts),
-                     "n_left long, n_right long, groups string, links array<long>", rows=250)
+                     "n_left long, n_right long, groups string, links array<long>", rows=ROWS)
 
 
 def weigh_links(aligned: DataFrame, right_size: int) -> DataFrame:
-    """``aligned`` (with a column ``links``) plus how its links fare in the whole table.
+    """``aligned`` with, in place of ``links``, how many there are and how they fare in the whole table.
 
     ``n_best`` counts the links whose pair is the most frequent one of its right id, ``count_sum`` adds
     up the frequencies. Of two tokens that end together one is the end of the other, so the number
@@ -168,10 +173,19 @@ def weigh_links(aligned: DataFrame, right_size: int) -> DataFrame:
     np.maximum.at(most, link % right_size, count)
     sent = aligned.sparkSession.sparkContext.broadcast((link, count, count == most[link % right_size]))
 
-    @F.pandas_udf("n_best long, count_sum long")
-    def weighed(links: pd.Series) -> pd.DataFrame:
-        link, count, best = sent.value
-        places = (np.searchsorted(link, own) for own in links)  # text by text: a batch holds millions of links
-        return pd.DataFrame([(best[at].sum(), count[at].sum()) for at in places], columns=["n_best", "count_sum"], dtype="int64")
+    schema = StructType([f for f in aligned.schema if f.name != "links"]).add("n_links", "long").add("n_best", "long").add("count_sum", "long")
 
-    return aligned.withColumn("weight", weighed("links"))
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        link, count, best = sent.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS):  # a whole batch holds millions of links
+                batch = whole.slice(start, ROWS)
+                links = batch.column("links")
+                sizes = np.diff(links.offsets.to_numpy())
+                at = np.searchsorted(link, links.flatten().to_numpy())
+                ends = np.cumsum(sizes)
+                sums = [np.concatenate([[0], np.cumsum(x[at])]) for x in (best, count)]
+                made = [sizes.astype(np.int64), *[s[ends] - s[ends - sizes] for s in sums]]
+                yield pa.RecordBatch.from_arrays([*batch.drop_columns(["links"]).columns, *map(pa.array, made)], names=schema.names)
+
+    return aligned.mapInArrow(weighed, schema)

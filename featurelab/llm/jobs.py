@@ -113,10 +113,10 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = alignment.align_tokens(table(spark, tables_dir, "documents"), left, right)
     groups = F.when(F.col("n_left") > 0, F.sha2("groups", 256)).otherwise("")
     aligned = stored(aligned.select("doc.doc_id", "n_left", "n_right", groups.alias("groups_sha256"), "links"), "aligned")
-    n_links = F.size("links").cast("long")
+    n_links = F.col("n_links")
     return alignment.weigh_links(aligned, alignment.aligner(left, right).right.get_piece_size()).select(
-        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), n_links.alias("n_groups"), n_links.alias("n_links"),
-        "weight.n_best", "weight.count_sum", "groups_sha256")
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), n_links.alias("n_groups"), n_links,
+        "n_best", "count_sum", "groups_sha256")
 
 
 def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ def test_groups_and_link_counts_equal_those_of_whole_texts(spark, files, walked)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     aligned = alignment.align_tokens(docs, *files)
     size = alignment.aligner(*files).right.get_piece_size()
+    pairs = {r.doc.doc_id: list(r.links) for r in aligned.collect()}
     got = {r.doc.doc_id: r for r in alignment.weigh_links(aligned, size).collect()}
     want = {i: walked(t) if t else None for i, t in enumerate(texts)}
     assert sum(w is not None for w in want.values()) > 300 and sum(w is None for w in want.values()) > 50
@@ -66,9 +67,9 @@ def test_groups_and_link_counts_equal_those_of_whole_texts(spark, files, walked)
         row = got[i]
         assert row.groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in w or [])
         assert (row.n_left, row.n_right) == tuple(sum(len(g[side]) for g in w or []) for side in (0, 1))
-        assert list(row.links) == [a * size + b for a, b in links[i]]
-        assert row.weight.count_sum == sum(count[link] for link in links[i])
-        assert row.weight.n_best == sum(count[link] == best[link[1]] for link in links[i])
+        assert pairs[i] == [a * size + b for a, b in links[i]]
+        assert row.count_sum == sum(count[link] for link in links[i])
+        assert row.n_best == sum(count[link] == best[link[1]] for link in links[i])
 
 
 def test_words_are_learnt_again_when_the_store_is_full(files, monkeypatch):
