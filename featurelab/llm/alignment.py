@@ -17,14 +17,13 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from featurelab.llm.tables import stored
 from featurelab.llm.text import map_texts
 
-CACHED_WORDS = 150_000  # per Python worker; then the store starts afresh
+CACHED_WORDS = 250_000  # per Python worker; then the store starts afresh
 LEARNT = 2000  # new words aligned at a time
 ROWS = 250  # texts at a time
 BREAKS = " \n"  # white space at which a word may start
@@ -165,27 +164,15 @@ def weigh_links(aligned: DataFrame, right_size: int) -> DataFrame:
 
     ``n_best`` counts the links whose pair is the most frequent one of its right id, ``count_sum`` adds
     up the frequencies. Of two tokens that end together one is the end of the other, so the number
-    of different pairs is bounded by the vocabularies' total length, not by the table.
+    of different pairs is bounded by the vocabularies' total length, not by the table: their counts
+    are sent to every task.
     """
-    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").count().orderBy("link").toPandas()
-    link, count = counts["link"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
-    most = np.zeros(right_size, np.int64)
-    np.maximum.at(most, link % right_size, count)
-    sent = aligned.sparkSession.sparkContext.broadcast((link, count, count == most[link % right_size]))
-
-    schema = StructType([f for f in aligned.schema if f.name != "links"]).add("n_links", "long").add("n_best", "long").add("count_sum", "long")
-
-    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        link, count, best = sent.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, ROWS):  # a whole batch holds millions of links
-                batch = whole.slice(start, ROWS)
-                links = batch.column("links")
-                sizes = np.diff(links.offsets.to_numpy())
-                at = np.searchsorted(link, links.flatten().to_numpy())
-                ends = np.cumsum(sizes)
-                sums = [np.concatenate([[0], np.cumsum(x[at])]) for x in (best, count)]
-                made = [sizes.astype(np.int64), *[s[ends] - s[ends - sizes] for s in sums]]
-                yield pa.RecordBatch.from_arrays([*batch.drop_columns(["links"]).columns, *map(pa.array, made)], names=schema.names)
-
-    return aligned.mapInArrow(weighed, schema)
+    rows = stored(aligned.withColumn("link_row", F.monotonically_increasing_id()), "links")
+    links = rows.select("link_row", F.explode("links").alias("link"))
+    of_right = Window.partitionBy(F.col("link") % right_size)
+    counts = links.groupBy("link").count().withColumn("best", (F.col("count") == F.max("count").over(of_right)).cast("long"))
+    sums = links.join(F.broadcast(counts), "link").groupBy("link_row").agg(F.sum("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    none = F.lit(0).cast("long")
+    return rows.join(sums, "link_row", "left").select(
+        *[c for c in aligned.columns if c != "links"], F.size("links").cast("long").alias("n_links"),
+        F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"))

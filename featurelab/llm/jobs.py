@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from featurelab.llm import (alignment, bpe, decontaminate, importance, merkle, mixing, ppm, quality, records, shards, simhash,
                             token_counts, toxicity)
-from featurelab.llm.tables import stored
 from featurelab.session import fresh_path
 
 WORD_BPE = "word_bpe_49k.json"
@@ -112,7 +111,7 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     left, right = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_BPE, PIECE_BPE))
     aligned = alignment.align_tokens(table(spark, tables_dir, "documents"), left, right)
     groups = F.when(F.col("n_left") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = stored(aligned.select("doc.doc_id", "n_left", "n_right", groups.alias("groups_sha256"), "links"), "aligned")
+    aligned = aligned.select("doc.doc_id", "n_left", "n_right", groups.alias("groups_sha256"), "links")
     n_links = F.col("n_links")
     return alignment.weigh_links(aligned, alignment.aligner(left, right).right.get_piece_size()).select(
         "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), n_links.alias("n_groups"), n_links,
