@@ -167,12 +167,11 @@ def weigh_links(aligned: DataFrame, right_size: int) -> DataFrame:
     of different pairs is bounded by the vocabularies' total length, not by the table: their counts
     are sent to every task.
     """
-    rows = stored(aligned.withColumn("link_row", F.monotonically_increasing_id()), "links")
+    rows = stored(aligned.withColumns({"n_links": F.size("links").cast("long"), "link_row": F.monotonically_increasing_id()}), "links")
     links = rows.select("link_row", F.explode("links").alias("link"))
     of_right = Window.partitionBy(F.col("link") % right_size)
     counts = links.groupBy("link").count().withColumn("best", (F.col("count") == F.max("count").over(of_right)).cast("long"))
     sums = links.join(F.broadcast(counts), "link").groupBy("link_row").agg(F.sum("best").alias("n_best"), F.sum("count").alias("count_sum"))
     none = F.lit(0).cast("long")
     return rows.join(sums, "link_row", "left").select(
-        *[c for c in aligned.columns if c != "links"], F.size("links").cast("long").alias("n_links"),
-        F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"))
+        *[c for c in aligned.columns if c != "links"], "n_links", F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"))
