@@ -1,7 +1,7 @@
 """Standardization and principal components of the clean feature matrix.
 
-Every pass over rows runs on Spark: moments in one aggregation, the covariance as per-partition
-Gram matrices summed by a grouped aggregation, projections as column expressions. Only objects
+Every pass over rows runs on Spark: moments in one aggregation, the covariance as one Gram matrix
+per partition, projections as column expressions. Only objects
 sized by the feature count (means, the d x d covariance, its eigenvectors) reach the driver.
 """
 
@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.functions.merged import matrix, merged
 from featurelab.schema import ID, LABEL
 
 
@@ -60,28 +61,19 @@ def scaling_check(scaled: DataFrame, features: list[str]) -> DataFrame:
 def covariance(df: DataFrame, features: list[str]) -> tuple[np.ndarray, int]:
     """Population covariance matrix of ``features`` (no missing values) and the row count."""
     d = len(features)
-    lower = [(i, j) for i in range(d) for j in range(i + 1)]
-    li = np.array([i for i, _ in lower]); lj = np.array([j for _, j in lower])
 
-    def partial(batches):
-        g = np.zeros((d, d)); s = np.zeros(d); n = 0
-        for pdf in batches:
-            x = pdf.to_numpy(dtype="float64")
-            g += x.T @ x
-            s += x.sum(axis=0)
+    def partial(batches) -> np.ndarray:
+        n, total, products = 0, np.zeros(d), np.zeros((d, d))
+        for batch in batches:
+            x = matrix(batch)
             n += len(x)
-        yield pd.DataFrame({"i": li, "j": lj, "g": g[li, lj], "si": s[li], "sj": s[lj],
-                            "n": np.full(len(lower), n, dtype="int64")})
-
-    sums = (df.select(*features).mapInPandas(partial, "i int, j int, g double, si double, sj double, n long")
-            .groupBy("i", "j").agg(F.sum("g").alias("g"), F.sum("si").alias("si"), F.sum("sj").alias("sj"),
-                                   F.sum("n").alias("n")))
-    cov = np.zeros((d, d)); n = 0
-    for r in sums.collect():
-        n = r["n"]
-        v = (r["g"] - r["si"] * r["sj"] / n) / n if n else 0.0
-        cov[r["i"], r["j"]] = cov[r["j"], r["i"]] = v
-    return cov, n
+            total += x.sum(axis=0)
+            products += x.T @ x
+        return np.concatenate([[n], total, products.ravel()])
+
+    sums = merged(df.select(*[F.col(f).cast("double") for f in features]), partial)
+    n, mean = int(sums[0]), sums[1:d + 1] / max(sums[0], 1)
+    return sums[d + 1:].reshape(d, d) / max(n, 1) - np.outer(mean, mean), n
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.functions.merged import matrix, merged
 from featurelab.functions.numeric import is_finite, label_name, round_half_away, safe_divide
 from featurelab.functions.quantiles import exact_quantiles, unpivot_features
 from featurelab.functions.running import running_totals
@@ -42,56 +46,51 @@ def class_histogram(df: DataFrame, column: str = "urllen", bins: int = 60) -> Da
             .orderBy(F.col("label_name").desc(), "bin"))
 
 
-ROUNDING = 1e-11
-
-
 def pair_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     """Co-moments of every pair (i >= j) of ``columns`` over the rows where both are finite.
 
-    One cheap pass finds a shift per column (its mean); then each partition builds the pairwise
-    sums of shifted values with a few matrix products over Arrow batches and emits one row per
-    pair, and a grouped sum merges the partitions. Shifting keeps the sums free of cancellation.
-    Returns (i, j, n, sxx, syy, sxy) with centered sums of squares and cross products.
+    Returns (i, j, n, sxx, syy, sxy) with centered sums of squares and cross products. Each batch is
+    centered on the pair's own means and merged with the others by their distance, so a pair whose
+    rows lie far from the column's other rows loses no digits. A side whose least and greatest
+    values are equal has a sum of squares of exactly 0.
     """
-    import numpy as np
-    import pandas as pd
-
     d = len(columns)
-    vals = df.select(*[F.when(is_finite(c), F.col(c).cast("double")).alias(f"c{k}") for k, c in enumerate(columns)])
-    means = vals.agg(*[F.avg(f"c{k}").alias(f"c{k}") for k in range(d)]).first()
-    shift = np.array([means[f"c{k}"] if means[f"c{k}"] is not None else 0.0 for k in range(d)])
-    lower = [(i, j) for i in range(d) for j in range(i + 1)]
-
-    def partial(batches):
-        n = np.zeros((d, d)); sx = np.zeros((d, d)); sxx = np.zeros((d, d)); sxy = np.zeros((d, d))
-        for pdf in batches:
-            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
-            m = np.isfinite(x).astype("float64")
-            x0 = np.where(m > 0, x - shift, 0.0)
-            n += m.T @ m
-            sx += x0.T @ m
-            sxx += (x0 * x0).T @ m
-            sxy += x0.T @ x0
-        yield pd.DataFrame({
-            "i": [i for i, _ in lower], "j": [j for _, j in lower],
-            "n": [n[i, j] for i, j in lower], "sx": [sx[i, j] for i, j in lower],
-            "sy": [sx[j, i] for i, j in lower], "sxx": [sxx[i, j] for i, j in lower],
-            "syy": [sxx[j, i] for i, j in lower], "sxy": [sxy[i, j] for i, j in lower],
-        })
-
-    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
-    sums = vals.mapInPandas(partial, schema).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    n = F.col("n")
-
-    def spread(squares: str, total: str):
-        """Centered sum of squares; what rounding leaves of a constant side counts as 0."""
-        centered = F.col(squares) - F.col(total) * F.col(total) / n
-        return F.when(n > 0, F.when(centered > ROUNDING * F.col(squares), centered).otherwise(0.0))
-
-    return sums.select(
-        "i", "j", n.cast("bigint").alias("n"), spread("sxx", "sx").alias("sxx"), spread("syy", "sy").alias("syy"),
-        F.when(n > 0, F.col("sxy") - F.col("sx") * F.col("sy") / n).alias("sxy"))
+    i, j = np.tril_indices(d)
+
+    def moments(x: np.ndarray) -> np.ndarray:
+        """n, both means, sxx, syy, sxy, and least and greatest value of both sides, for each pair."""
+        out = np.zeros((10, len(i)))
+        out[6:8], out[8:] = np.inf, -np.inf
+        for side in range(d):
+            rows = x[np.isfinite(x[:, side]), :side + 1]
+            both, own, at = np.isfinite(rows), rows[:, side:], i == side
+            n = both.sum(0)
+            count = np.maximum(n, 1)
+            mean = np.where(both, own, 0.0).sum(0) / count, np.where(both, rows, 0.0).sum(0) / count
+            a, b = np.where(both, own - mean[0], 0.0), np.where(both, rows - mean[1], 0.0)
+            out[:6, at] = n, *mean, (a * a).sum(0), (b * b).sum(0), (a * b).sum(0)
+            if len(rows):
+                out[6:, at] = (np.where(both, own, np.inf).min(0), np.where(both, rows, np.inf).min(0),
+                               np.where(both, own, -np.inf).max(0), np.where(both, rows, -np.inf).max(0))
+        return out
+
+    def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        p, q = left.reshape(10, -1), right.reshape(10, -1)
+        n = p[0] + q[0]
+        part, apart = q[0] / np.maximum(n, 1), q[1:3] - p[1:3]
+        spread = np.stack([apart[0] ** 2, apart[1] ** 2, apart[0] * apart[1]]) * p[0] * part
+        return np.concatenate([[n], p[1:3] + apart * part, p[3:6] + q[3:6] + spread,
+                               np.minimum(p[6:8], q[6:8]), np.maximum(p[8:], q[8:])]).ravel()
+
+    def partial(batches) -> np.ndarray:
+        return reduce(combine, (moments(matrix(b)).ravel() for b in batches), moments(np.zeros((0, d))).ravel())
+
+    values = df.select(*[F.col(c).cast("double").alias(f"c{k}") for k, c in enumerate(columns)])
+    n, _, _, sxx, syy, sxy, *ends = merged(values, partial, combine).reshape(10, -1)
+    sxx, syy = np.where(ends[0] < ends[2], sxx, 0.0), np.where(ends[1] < ends[3], syy, 0.0)
+    return df.sparkSession.createDataFrame(
+        list(zip(i.tolist(), j.tolist(), n.astype(int).tolist(), sxx.tolist(), syy.tolist(), sxy.tolist())),
+        "i int, j int, n bigint, sxx double, syy double, sxy double")
 
 
 def _pearson():

@@ -11,6 +11,7 @@ lets every split and model reuse them.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,55 +138,48 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "term string, coefficient double")
 
 
-_SPLITS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
-
-
-def _split_scores(spark: SparkSession, mi: ModelInput, train_size: float, preset: str = "python"):
-    """Training and test rows of one split of the component scores, cached for the fits."""
-    key = (mi.scores_path, train_size, preset)
-    hit = _SPLITS.get(key)
-    if hit is None:
-        parts = split_rows(_scores(spark, mi), train_size, SEED, preset=preset)
-        parts = models.as_vectors(parts, array_col="scores")
-        hit = (parts.where(F.col("part") == "train").cache(), parts.where(F.col("part") == "test").cache())
-        _SPLITS[key] = hit
-    return hit
+def _split_scores(spark: SparkSession, mi: ModelInput, train_size: float, preset: str = "python") -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of one split of the component scores."""
+    parts = models.as_vectors(split_rows(_scores(spark, mi), train_size, SEED, preset=preset), array_col="scores")
+    return parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test")
 
 
 _FITS: dict[tuple, object] = {}
+_FIT_LOCKS: dict[tuple, threading.Lock] = {}
 
 
-def _fit(name: str, train: DataFrame, k: int, preset: str, gamma: float | None = None):
+def _fit(name: str, train: DataFrame, k: int, preset: str):
     if name == "LogisticRegression":
-        return models.fit_logistic(train, tol=1e-6)
+        return models.fit_logistic(train)
     if name == "RandomForest":
         return models.fit_forest(train, 100, SEED)
-    return models.fit_rbf_svm(train, k, gamma if gamma is not None else _svm_gamma(train, k, preset))
+    return models.fit_rbf_svm(train, k, _svm_gamma(train, k, preset))
+
 
+def _predict(fitted, test: DataFrame) -> DataFrame:
+    return models.hard_predictions(fitted.transform(test), [ID, LABEL])
 
-def _predict(name: str, fitted, test: DataFrame) -> DataFrame:
-    scored = models.predict_rbf_svm(fitted, test) if name == "SVM" else fitted.transform(test)
-    return models.hard_predictions(scored, [ID, LABEL])
 
+def fitted_on_split(spark: SparkSession, mi: ModelInput, name: str, train_size: float, preset: str = "python",
+                    split: tuple[DataFrame, DataFrame] | None = None):
+    """The model ``name`` trained on one stratified split of the component scores, with the split's test rows.
 
-def fitted_on_split(spark: SparkSession, mi: ModelInput, name: str, train_size: float, preset: str = "python"):
-    """The model ``name`` trained on one stratified split of the component scores, with the
-    split's test rows. A fit is made once per model input, split and preset and then reused,
-    so the grid, the single-model jobs and the report share their models."""
-    train, test = _split_scores(spark, mi, train_size, preset)
+    A fit is made once per model input, split and preset and then reused, so the grid, the
+    single-model jobs and the report share their models. Different fits may run side by side.
+    """
+    train, test = split or _split_scores(spark, mi, train_size, preset)
     key = (mi.scores_path, name, train_size, preset)
     with _LOCK:
-        fitted = _FITS.get(key)
-        if fitted is None:
-            gamma = 1.0 / mi.k if (name == "SVM" and preset == "r") else None
-            fitted = _fit(name, train, mi.k, preset, gamma)
-            _FITS[key] = fitted
-    return fitted, train, test
+        own = _FIT_LOCKS.setdefault(key, threading.Lock())
+    with own:
+        if key not in _FITS:
+            _FITS[key] = _fit(name, train, mi.k, preset)
+    return _FITS[key], test
 
 
 def _forest_test_predictions(spark, mi, train_size=0.8, preset="python"):
-    forest, _, test = fitted_on_split(spark, mi, "RandomForest", train_size, preset)
-    return forest, _predict("RandomForest", forest, test)
+    forest, test = fitted_on_split(spark, mi, "RandomForest", train_size, preset)
+    return forest, _predict(forest, test)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,8 +198,7 @@ def _svm_gamma(train: DataFrame, k: int, preset: str) -> float:
 def train_rbf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An RBF-kernel SVM trained on the 80/20 split's training scores; predictions for the test rows."""
     mi = model_input(spark, tables_dir)
-    fitted, _, test = fitted_on_split(spark, mi, "SVM", 0.8)
-    return _predict("SVM", fitted, test)
+    return _predict(*fitted_on_split(spark, mi, "SVM", 0.8))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,12 +245,23 @@ def _run_rows(spark: SparkSession, results: list[dict]) -> DataFrame:
 
 def run_experiments(spark: SparkSession, mi: ModelInput, splits=SPLITS, names=MODELS, preset: str = "python",
                     language: str = "python") -> DataFrame:
+    """Confusion counts and metrics of every model on every split.
+
+    A split's models are fitted and tested side by side, since a single fit leaves much of a cluster
+    idle; its rows are released before the next split.
+    """
     results = []
     for split_name, p in splits:
-        for name in names:
-            fitted, _, test = fitted_on_split(spark, mi, name, p, preset)
-            cells = _evaluate(_predict(name, fitted, test))
-            results.append({"model": name, "language": language, "split": split_name, "train_size": p, **cells})
+        train, test = split = tuple(rows.cache() for rows in _split_scores(spark, mi, p, preset))
+
+        def tested(name: str) -> dict:
+            return _evaluate(_predict(*fitted_on_split(spark, mi, name, p, preset, split)))
+
+        with ThreadPoolExecutor(len(names)) as pool:
+            cells = list(pool.map(tested, names))
+        results += [{"model": name, "language": language, "split": split_name, "train_size": p, **c} for name, c in zip(names, cells)]
+        train.unpersist()
+        test.unpersist()
     return _run_rows(spark, results)
 
 
@@ -273,8 +277,7 @@ def best_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = best_mean_f1_model(read_table(spark, tables_dir, "model_runs")).first()
     name = best["model"] if best is not None else "RandomForest"
     mi = model_input(spark, tables_dir)
-    fitted, _, test = fitted_on_split(spark, mi, name, 0.8)
-    predictions = _predict(name, fitted, test)
+    predictions = _predict(*fitted_on_split(spark, mi, name, 0.8))
     counts = evaluation.confusion_counts(predictions.select(
         F.lit(name).alias("model"), F.col(LABEL).cast("smallint").alias("actual"), F.col("prediction").alias("predicted")))
     return evaluation.classification_report(counts).select("model", "row", "precision", "recall", "f1", "support")
@@ -287,12 +290,8 @@ def r_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``r_component_importance``.
     """
     mi = model_input(spark, tables_dir, preset="r")
-    results = []
-    for name in ("RandomForest", "SVM"):
-        fitted, _, test = fitted_on_split(spark, mi, name, 0.8, preset="r")
-        cells = _evaluate(_predict(name, fitted, test))
-        results.append({"model": name, "language": "r", "split": "80/20", "train_size": 0.8, **cells})
+    runs = run_experiments(spark, mi, [("80/20", 0.8)], ["RandomForest", "SVM"], preset="r", language="r")
     forest = fitted_on_split(spark, mi, "RandomForest", 0.8, preset="r")[0]
     spark.createDataFrame(_component_ranking(forest, mi.k), "rank int, component string, importance double") \
         .write.parquet(next_version(spark, lasting_path(spark, "r_component_importance", table_stamp(spark, tables_dir, "urls").origin)))
-    return _run_rows(spark, results).drop("confusion_matrix")
+    return runs.drop("confusion_matrix")

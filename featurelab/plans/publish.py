@@ -11,8 +11,7 @@ from featurelab.plans.shared import clean_urls, urls
 from featurelab.schema import FEATURES, LABEL
 from featurelab.session import lasting_path
 from featurelab.sources.csv import read_feature_csv, write_clean_csv
-from featurelab.sources.merge import next_version
-from featurelab.sources.tables import table_stamp
+from featurelab.sources.tables import replace_folder, table_stamp
 
 
 def _counts(df: DataFrame, dataset: str, features: list[str]) -> DataFrame:
@@ -30,17 +29,16 @@ def _counts(df: DataFrame, dataset: str, features: list[str]) -> DataFrame:
 def publish_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned rows as a table and as a CSV export, read both back and count what they hold.
 
-    The export has a header, the label and the features that aren't too sparse, but no ids. Each run
-    writes new versions in a lasting place; readers take the newest. Fails if a copy differs from
-    the cleaned rows in any count.
+    The export has a header, the label and the features that aren't too sparse, but no ids. Both lie in
+    a lasting place that holds the newest copy alone: a run replaces what the run before published.
+    Fails if a copy differs from the cleaned rows in any count.
     """
     raw, clean = urls(spark, tables_dir), clean_urls(spark, tables_dir)
     sparse = set(sparse_columns(raw, FEATURES))
     kept = [f for f in FEATURES if f not in sparse]
     origin = table_stamp(spark, tables_dir, "urls").origin
-    table = next_version(spark, lasting_path(spark, "clean_urls", origin))
-    clean.write.parquet(table)
-    export = write_clean_csv(clean.select(LABEL, *kept), next_version(spark, lasting_path(spark, "clean_urls_csv", origin)))
+    table = replace_folder(clean, lasting_path(spark, "clean_urls", origin))
+    export = replace_folder(clean.select(LABEL, *kept), lasting_path(spark, "clean_urls_csv", origin), write_clean_csv)
     found = [_counts(raw, "raw", kept), _counts(spark.read.parquet(table), "table", kept),
              _counts(read_feature_csv(spark, export), "csv", kept)]
     rows = [d.first() for d in found]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -62,6 +64,30 @@ def write_snapshot(df: DataFrame, name: str) -> str:
     return path
 
 
+def replace_folder(df: DataFrame, path: str, write: Callable[[DataFrame, str], object] = lambda df, path: df.write.parquet(path)) -> str:
+    """Let the folder ``path`` hold exactly ``df``; returns ``path``.
+
+    The new copy is written aside and moves in when it is complete. An earlier copy moves to
+    ``<path>_replaced``, where it stays until its owner deletes it; readers of ``path`` never see it.
+    """
+    spark = df.sparkSession
+    path = path.rstrip("/")
+    stamp = uuid.uuid4().hex[:12]
+    write(df, f"{path}_new/{stamp}")
+    fs, target = hadoop_fs(spark, path)
+    if fs.exists(target):
+        _move(spark, path, f"{path}_replaced/{stamp}")
+    _move(spark, f"{path}_new/{stamp}", path)
+    return path
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, to = hadoop_fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(hadoop_fs(spark, source)[1], to):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_feature_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Create an empty table with a fixed schema at ``path`` (an existing table is an error)."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)

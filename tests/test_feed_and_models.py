@@ -9,6 +9,9 @@ from featurelab.operators.reduction import _hull, _outer
 from featurelab.operators.stats import distribution_distance
 from featurelab.plans import landing, modelling, publish
 from featurelab.plans.shared import clean_urls
+from featurelab.session import lasting_path
+from featurelab.sources.csv import read_feature_csv
+from featurelab.sources.tables import table_stamp
 
 
 def _beats_majority(predictions):
@@ -39,6 +42,15 @@ def test_published_copies_hold_the_clean_rows(spark, sf001):
     assert table["infinite_cells"] > 0
 
 
+def test_publishing_again_replaces_the_copies(spark, sf001):
+    first, second = (publish.publish_clean_table(spark, sf001).collect() for _ in range(2))
+    assert first == second
+    origin = table_stamp(spark, sf001, "urls").origin
+    table = spark.read.parquet(lasting_path(spark, "clean_urls", origin))
+    assert table.exceptAll(clean_urls(spark, sf001)).isEmpty() and table.count() == clean_urls(spark, sf001).count()
+    assert read_feature_csv(spark, lasting_path(spark, "clean_urls_csv", origin)).count() == table.count()
+
+
 def test_thresholds_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     y, s = rng.integers(0, 2, 400), rng.integers(0, 30, 400) / 30
