@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelab.functions.running import running_totals
+
 _NEG = float("-inf")
 _POS = float("inf")
 _HIST = [i / 64 for i in range(1, 64)]
@@ -127,6 +129,57 @@ def _narrow(values: DataFrame, groups: list[str], value: str, narrow: list, key_
         b["_lo"], b["_hi"] = edges[lo_cell], edges[hi_cell + 1]
 
 
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], names: list[str], finite_only: bool = False,
+                     accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles of many columns at once: ``column``, ``n`` (values counted) and one column per probability.
+
+    One wide pass brackets every rank, a second counts the values below each bracket; only cells inside
+    a bracket become rows of their own. Their running totals, which spread over tasks, then show the
+    value at each rank. NULL and NaN are ignored; infinities are values unless ``finite_only``. A quantile
+    between -inf and +inf is NULL, and columns without values are absent.
+    """
+    spark, k = df.sparkSession, len(probs)
+    schema = T.StructType([T.StructField("column", T.StringType()), T.StructField("n", T.LongType()),
+                           *[T.StructField(name, T.DoubleType()) for name in names]])
+    if not columns:
+        return spark.createDataFrame([], schema)
+
+    def cell(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.when(F.abs(value) < _POS if finite_only else ~F.isnan(value), value)
+
+    cells = df.select(*[cell(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    edges = [edge for p in probs for edge in (max(p - 4.0 / accuracy, 0.0), min(p + 4.0 / accuracy, 1.0))]
+    first = cells.agg(*[x for i in range(len(columns)) for x in (
+        F.count(f"c{i}").alias(f"n{i}"), F.percentile_approx(f"c{i}", edges, accuracy).alias(f"e{i}"))]).first()
+    slots = [(i, j, first[f"e{i}"][2 * j], first[f"e{i}"][2 * j + 1]) for i in range(len(columns)) if first[f"n{i}"] for j in range(k)]
+    if not slots:
+        return spark.createDataFrame([], schema)
+    counts = cells.agg(*[x for at, (i, _, low, high) in enumerate(slots) for x in (
+        F.count_if(F.col(f"c{i}") < low).alias(f"below{at}"), F.count_if(F.col(f"c{i}") <= high).alias(f"upto{at}"))]).first()
+    wanted, inside = [], []
+    for at, (i, j, low, high) in enumerate(slots):
+        ranks, below = _ranks(first[f"n{i}"], probs[j]), counts[f"below{at}"]
+        if not below <= ranks[0] <= ranks[1] < counts[f"upto{at}"]:  # the bracket missed: take every value
+            low, high, below = _NEG, _POS, 0
+        wanted.append((at, ranks[0] - below, ranks[1] - below))
+        inside.append(F.when(F.col(f"c{i}").between(low, high), F.struct(F.lit(at).alias("slot"), F.col(f"c{i}").alias("value"))))
+    near = cells.select(F.inline(F.array_compact(F.array(*inside)))).groupBy("slot", "value").agg(F.count("*").alias("rows"))
+    ranked = running_totals(near, ["slot"], "value", ["rows"]).join(F.broadcast(spark.createDataFrame(wanted, "slot int, low long, high long")), "slot")
+
+    def at_rank(rank: str) -> Column:
+        return F.max(F.when((F.col("rows_so_far") > F.col(rank)) & (F.col("rows_so_far") - F.col("rows") <= F.col(rank)), F.col("value")))
+
+    found = {r["slot"]: r for r in ranked.groupBy("slot").agg(at_rank("low").alias("low"), at_rank("high").alias("high")).collect()}
+    out: dict[int, list] = {}
+    for at, (i, j, _, _) in enumerate(slots):
+        low, high = found[at]["low"], found[at]["high"]
+        position = (first[f"n{i}"] - 1) * probs[j]
+        value = low if low == high else low + (high - low) * (position - math.floor(position))
+        out.setdefault(i, []).append(None if math.isnan(value) else value)
+    return spark.createDataFrame([(columns[i], first[f"n{i}"], *values) for i, values in out.items()], schema)
+
+
 def unpivot_features(df: DataFrame, features: list[str], keep: list[str] | None = None,
                      name: str = "feature", value: str = "value") -> DataFrame:
     """One row per (row, feature) with the feature name and its value as double."""

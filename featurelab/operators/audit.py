@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.numeric import round_half_away
-from featurelab.functions.quantiles import exact_quantiles, unpivot_features
+from featurelab.functions.quantiles import column_quantiles, unpivot_features
 from featurelab.schema import FEATURES, ID, LABEL
 
 
@@ -91,7 +91,7 @@ def describe_features(df: DataFrame, columns: list[str]) -> DataFrame:
     moments = long.groupBy("column").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).drop("n")
+    quart = column_quantiles(df, columns, [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).drop("n")
     order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
 
     def r(c):

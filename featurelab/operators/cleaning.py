@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelab.functions.numeric import is_finite, is_infinite, round_half_away
-from featurelab.functions.quantiles import exact_quantiles, unpivot_features
+from featurelab.functions.numeric import is_infinite, round_half_away
+from featurelab.functions.quantiles import column_quantiles
 from featurelab.schema import FEATURES, ID, LABEL
 
 SPARSE_THRESHOLD_PCT = 40.0
@@ -68,10 +68,7 @@ def feature_medians(df: DataFrame, features: list[str], finite_only: bool = Fals
     With ``finite_only`` infinities are left out; otherwise they count as values, and a median
     falling between -inf and +inf is NULL. Features without values are absent.
     """
-    long = unpivot_features(df, features, name="column", value="value")
-    if finite_only:
-        long = long.where(is_finite("value"))
-    return exact_quantiles(long, ["column"], "value", [0.5], ["median"])
+    return column_quantiles(df, features, [0.5], ["median"], finite_only)
 
 
 def collect_medians(df: DataFrame, features: list[str], finite_only: bool = False) -> dict[str, float | None]:

@@ -150,7 +150,7 @@ _FIT_LOCKS: dict[tuple, threading.Lock] = {}
 
 def _fit(name: str, train: DataFrame, k: int, preset: str):
     if name == "LogisticRegression":
-        return models.fit_logistic(train)
+        return models.fit_logistic(train, k)
     if name == "RandomForest":
         return models.fit_forest(train, 100, SEED)
     return models.fit_rbf_svm(train, k, _svm_gamma(train, k, preset))

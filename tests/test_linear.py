@@ -34,7 +34,7 @@ def test_kernel_svm_reaches_the_least_hinge_loss(spark, monkeypatch):
     monkeypatch.setattr(linear, "merged", lambda *a: jobs.append(1) or run(*a))
     fitted = models.fit_rbf_svm(train, 2, 0.5, dim=64)
     assert len(jobs) < 80
-    z, s = fitted.fmap.expand(x), 2 * y - 1
+    z, s = fitted.expand(x), 2 * y - 1
 
     def objective(w):
         return 0.5 * w[:-1] @ w[:-1] + np.maximum(0, 1 - s * (z @ w[:-1] + w[-1])).sum()

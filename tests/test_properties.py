@@ -35,6 +35,27 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[g][name] == pytest.approx(np.quantile(vals, p), rel=1e-12)
 
 
+def test_column_quantiles_match_numpy(spark):
+    from featurelab.functions.quantiles import column_quantiles
+
+    rng = np.random.default_rng(9)
+    n = 3001
+    columns = {"a": rng.normal(size=n), "b": rng.integers(0, 4, n).astype(float), "c": np.where(rng.random(n) < 0.4, 7.0, rng.random(n) * 20),
+               "d": np.where(np.arange(n) < n // 2, -np.inf, np.inf), "e": np.full(n, np.nan)}
+    rows = [tuple(None if i % 7 == 3 and name == "a" else float(v[i]) for name, v in columns.items()) for i in range(n)]
+    frame = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(5)
+    columns["a"] = np.delete(columns["a"], np.arange(3, n, 7))
+    for accuracy in (10000, 20):
+        got = {r["column"]: r for r in column_quantiles(frame, list(columns), [0.25, 0.5, 0.75], ["x", "y", "z"], accuracy=accuracy).collect()}
+        assert set(got) == set("abcd") and got["a"]["n"] == len(columns["a"])
+        for name in "abc":
+            assert [got[name][q] for q in "xyz"] == pytest.approx(np.quantile(columns[name], [0.25, 0.5, 0.75]).tolist())
+        assert (got["d"]["x"], got["d"]["z"]) == (-np.inf, np.inf)
+    assert column_quantiles(frame, ["d", "e"], [0.5], ["m"], finite_only=True).isEmpty()
+    even = spark.createDataFrame([(float("-inf"),), (float("inf"),)], "v double")
+    assert column_quantiles(even, ["v"], [0.5], ["m"]).first()["m"] is None
+
+
 def test_split_is_exact_disjoint_and_partition_free(spark):
     rows = [(i * 7 + 3, int(i % 3 == 0)) for i in range(2000)]
     df = spark.createDataFrame(rows, "url_id long, label smallint")
@@ -121,8 +142,8 @@ def test_logistic_reaches_the_optimum(spark):
     y = (x[:, 0] - 0.5 * x[:, 1] + rng.normal(scale=0.8, size=300) > 0).astype(int)
     df = spark.createDataFrame([(i, int(y[i]), *map(float, x[i])) for i in range(300)],
                                "url_id long, label smallint, a double, b double, c double")
-    fitted = models.fit_logistic(models.as_vectors(df, ["a", "b", "c"]))
-    w, b = fitted.coefficients.toArray(), fitted.intercept
+    fitted = models.fit_logistic(df.selectExpr("array(a, b, c) scores", "double(label) _y"), 3)
+    w, b = fitted.weights[:-1], fitted.weights[-1]
     s = 2 * y - 1
     margin = s * (x @ w + b)
     grad_w = w - (x * (s / (1 + np.exp(margin)))[:, None]).sum(0)
