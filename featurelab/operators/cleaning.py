@@ -44,22 +44,14 @@ def null_out(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.lit(None).cast(T.DoubleType()) for c in columns}) if columns else df
 
 
-def dedup_keep_first(df: DataFrame, columns: list[str], id_col: str = ID,
-                     carry: list[str] | None = None) -> DataFrame:
+def dedup_keep_first(df: DataFrame, columns: list[str], id_col: str = ID) -> DataFrame:
     """One row per group of rows equal on ``columns`` (NULL matching NULL), keeping the smallest id.
 
-    Returns ``columns``, the kept id, the ``carry`` columns of that same row, and ``copies``.
-    Copies are combined on each partition before the shuffle, so a group may hold a third of the
-    table. Without ``carry`` a plain ``min`` keeps this a hash aggregation; with it, ``min`` over a
-    struct led by the id picks the first row, which needs a sort.
+    Returns the kept id, ``columns`` and ``copies``. Copies are combined on each partition before the
+    shuffle, so a group may hold a third of the table; a plain ``min`` keeps this a hash aggregation.
     """
-    if not carry:
-        return df.groupBy(*columns).agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("copies")) \
-            .select(id_col, *columns, "copies")
-    first = F.min(F.struct(F.col(id_col), *[F.col(c) for c in carry])).alias("_first")
-    grouped = df.groupBy(*columns).agg(first, F.count(F.lit(1)).alias("copies"))
-    return grouped.select(F.col(f"_first.{id_col}").alias(id_col), *columns,
-                          *[F.col(f"_first.{c}").alias(c) for c in carry], "copies")
+    return df.groupBy(*columns).agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("copies")) \
+        .select(id_col, *columns, "copies")
 
 
 def feature_medians(df: DataFrame, features: list[str], finite_only: bool = False) -> DataFrame:
@@ -151,18 +143,22 @@ def filter_valid_labels(df: DataFrame, valid=(0, 1), label_col: str = LABEL) ->
     return df.where(F.col(label_col).isin(*valid))
 
 
-def clean_feature_table(raw: DataFrame, features: list[str] | None = None,
-                        threshold_pct: float = SPARSE_THRESHOLD_PCT,
-                        materialize=None) -> tuple[DataFrame, list[dict]]:
-    """Run the five cleaning steps and return the clean rows with one log entry per step.
+def finish_cleaning(deduped: DataFrame, kept: list[str], medians: dict[str, float | None]) -> DataFrame:
+    """The steps after de-duplication that look at one row at a time: fill gaps, check types and labels."""
+    return filter_valid_labels(coerce_numeric(fill_with(deduped, medians), kept))
 
-    The clean table keeps the raw ``url_id`` of each surviving row (the first of its copies) so
-    raw and clean rows can be compared record by record, and keeps dropped features as empty
-    columns. ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
-    deduplicated rows, which feed both the medians and the filled output.
+
+def clean_feature_table(raw: DataFrame, store, features: list[str] | None = None,
+                        threshold_pct: float = SPARSE_THRESHOLD_PCT) -> tuple[DataFrame, list[str], dict[str, float | None], list[dict]]:
+    """Run the cleaning steps on ``raw`` and write its rows once.
+
+    Returns the stored rows without duplicates, the kept features, the medians that fill their gaps and
+    one log entry per step; ``finish_cleaning`` of the first three is the clean table. It has the id,
+    the label and the features, keeps the raw id of each surviving row (the first of its copies), so
+    that raw and clean rows can be compared, and holds dropped features as empty columns. ``store``
+    writes a DataFrame and returns the copy to read.
     """
     features = features or FEATURES
-    extras = [c for c in raw.columns if c not in features and c not in (ID, LABEL)]
     # One pass gives both the row count and the sparse columns.
     collected = sparse_column_report(raw, features, threshold_pct, with_rows=True).collect()
     rows_in = collected[0]["_rows"] if collected else 0
@@ -171,26 +167,20 @@ def clean_feature_table(raw: DataFrame, features: list[str] | None = None,
     log = [{"operation": "drop_sparse_columns", "rows_before": rows_in, "rows_after": rows_in,
             "detail": f"Dropped columns with >{threshold_pct:g}% nulls: {dropped}"}]
 
-    narrowed = null_out(raw, dropped)
-    deduped = dedup_keep_first(narrowed, [LABEL] + features, carry=extras).drop("copies")
-    deduped = deduped.select(ID, LABEL, *features, *extras)
-    deduped = materialize(deduped) if materialize else deduped
-    rows_dedup = deduped.count()
-    log.append({"operation": "remove_duplicates", "rows_before": rows_in, "rows_after": rows_dedup,
-                "detail": f"Removed {rows_in - rows_dedup} exact duplicate rows (label and features)"})
-
-    # Only features with gaps need a median.
-    medians = collect_medians(deduped, features_where(deduped, kept, lambda c: c.isNull()))
-    filled = fill_with(deduped, medians)
-    shown = {k: (round(v, 4) if v is not None else None) for k, v in medians.items()}
-    log.append({"operation": "median_imputation", "rows_before": rows_dedup, "rows_after": rows_dedup,
-                "detail": f"Filled nulls with column medians: {shown}"})
+    deduped = store(dedup_keep_first(null_out(raw, dropped), [LABEL] + features).drop("copies"))
+    # Only features with gaps need a median; the same pass counts the rows.
+    counts = deduped.agg(F.count("*").alias("rows"), F.count_if(F.col(LABEL).isin(0, 1)).alias("valid"),
+                         *[F.count_if(F.col(f).isNull()).alias(f"gaps_{f}") for f in kept]).first()
+    rows = counts["rows"]
+    log.append({"operation": "remove_duplicates", "rows_before": rows_in, "rows_after": rows,
+                "detail": f"Removed {rows_in - rows} exact duplicate rows (label and features)"})
 
-    typed = coerce_numeric(filled, kept)
-    log.append({"operation": "dtype_verification", "rows_before": rows_dedup, "rows_after": rows_dedup,
-                "detail": "Features cast to double; unparsable values become NULL"})
-
-    clean = filter_valid_labels(typed)
-    log.append({"operation": "label_integrity_check", "rows_before": rows_dedup, "rows_after": None,
-                "detail": "Kept labels in {0, 1}"})
-    return clean, log
+    medians = collect_medians(deduped, [f for f in kept if counts[f"gaps_{f}"]])
+    shown = {k: (round(v, 4) if v is not None else None) for k, v in medians.items()}
+    log += [{"operation": "median_imputation", "rows_before": rows, "rows_after": rows, "detail": f"Filled nulls with column medians: {shown}"},
+            {"operation": "dtype_verification", "rows_before": rows, "rows_after": rows,
+             "detail": "Features cast to double; unparsable values become NULL"},
+            {"operation": "label_integrity_check", "rows_before": rows, "rows_after": counts["valid"], "detail": "Kept labels in {0, 1}"}]
+    for step in log:
+        step["rows_affected"] = step["rows_before"] - step["rows_after"]
+    return deduped, kept, medians, log

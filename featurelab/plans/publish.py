@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurelab.functions.numeric import is_infinite
-from featurelab.operators.cleaning import sparse_columns
+from featurelab.operators.cleaning import filter_valid_labels, sparse_columns
+from featurelab.operators.ingest import align_schema
 from featurelab.plans.shared import clean_urls, urls
-from featurelab.schema import FEATURES, LABEL
+from featurelab.schema import FEATURES, ID, LABEL, LOAD_TIME, SOURCE_FILE, urls_schema
 from featurelab.session import lasting_path
 from featurelab.sources.csv import read_feature_csv, write_clean_csv
-from featurelab.sources.tables import replace_folder, table_stamp
+from featurelab.sources.tables import recreate_table, replace_folder, table_stamp
 
 
 def _counts(df: DataFrame, dataset: str, features: list[str]) -> DataFrame:
@@ -47,3 +49,27 @@ def publish_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         if row[1:] != wanted[1:]:
             raise ValueError(f"published copy {row} differs from the cleaned rows {wanted}")
     return spark.createDataFrame(rows, found[0].schema)
+
+
+def _acceptable(rows: DataFrame) -> DataFrame:
+    """Rows with an id and a label of 0 or 1; of several rows with the same id only one is taken."""
+    valid = filter_valid_labels(rows).where(F.col(ID).isNotNull())
+    repeated = valid.groupBy(ID).count().where("count > 1").select(ID)
+    return valid.join(repeated, ID, "left_anti").unionByName(valid.join(repeated, ID, "left_semi").dropDuplicates([ID]))
+
+
+def rebuild_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the tables ``urls`` and ``clean_urls`` anew under these names, fill both and list them.
+
+    Both have the stored feature schema: id, label, features and load time. The raw one takes the
+    rows with an id and a valid label, the clean one the cleaned rows with the time of this run.
+    """
+    schema = StructType([f for f in urls_schema() if f.name != SOURCE_FILE])
+    filled = {"urls": urls(spark, tables_dir), "clean_urls": clean_urls(spark, tables_dir).withColumn(LOAD_TIME, F.current_timestamp())}
+    rows = []
+    for name, source in filled.items():
+        table = recreate_table(spark, name, schema)
+        align_schema(_acceptable(source), schema).write.insertInto(table)
+        stored = spark.table(table)
+        rows.append((name, len(stored.columns), stored.count()))
+    return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")

@@ -1,7 +1,7 @@
 """Inputs shared by many jobs: the raw tables and the cleaned feature table.
 
-The cleaned table is built once per Spark application and source folder, written to the shared
-work folder, and read back by every job that needs it, the way the stored clean table is reused.
+The cleaned table is built once per Spark application and source folder: its rows without duplicates
+are written to the shared work folder, and every job that needs them fills their gaps while reading.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.operators.cleaning import clean_feature_table
+from featurelab.operators.cleaning import clean_feature_table, finish_cleaning
 from featurelab.schema import PREPROCESSING_LOG_SCHEMA
 from featurelab.session import lasting_path
 from featurelab.sources.runlog import append_log
 from featurelab.sources.tables import read_table, table_path, table_stamp, write_snapshot
 
 _LOCK = threading.Lock()
-_CLEAN: dict[tuple, tuple[str, list[dict]]] = {}
+_CLEAN: dict[tuple, tuple[str, list[str], dict[str, float | None], list[dict]]] = {}
 
 
 def urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,17 +35,20 @@ def clean_urls_with_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     with _LOCK:
         hit = _CLEAN.get(key)
         if hit is None:
-            clean, log = clean_feature_table(urls(spark, tables_dir), materialize=lambda d: d.checkpoint())
-            path = write_snapshot(clean, "clean_urls")
-            log[-1]["rows_after"] = spark.read.parquet(path).count()
-            for step in log:
-                step["rows_affected"] = step["rows_before"] - step["rows_after"]
+            paths = []
+
+            def store(rows: DataFrame) -> DataFrame:
+                paths.append(write_snapshot(rows, "clean_urls"))
+                return spark.read.parquet(paths[0])
+
+            _, kept, medians, log = clean_feature_table(urls(spark, tables_dir), store)
             append_log(spark.createDataFrame(log, PREPROCESSING_LOG_SCHEMA),
                        lasting_path(spark, "preprocessing_log", table_stamp(spark, tables_dir, "urls").origin),
                        PREPROCESSING_LOG_SCHEMA)
-            hit = (path, log)
+            hit = (paths[0], kept, medians, log)
             _CLEAN[key] = hit
-    return spark.read.parquet(hit[0]), [dict(x) for x in hit[1]]
+    path, kept, medians, log = hit
+    return finish_cleaning(spark.read.parquet(path), kept, medians), [dict(x) for x in log]
 
 
 def clean_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

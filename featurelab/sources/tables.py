@@ -94,6 +94,25 @@ def create_feature_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def recreate_table(spark: SparkSession, name: str, schema) -> str:
+    """A new, empty catalog table ``name`` with ``schema`` in the current database; returns its full name.
+
+    Its files lie in the shared work folder, so replacing a table made here takes its catalog entry and
+    leaves its files to their owner. A table of that name whose files belong to the catalog is
+    renamed to ``<name>_replaced_...`` for the same reason.
+    """
+    full = f"{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(full):
+        if spark.catalog.getTable(full).tableType == "MANAGED":
+            spark.sql(f"ALTER TABLE {full} RENAME TO {full}_replaced_{uuid.uuid4().hex[:8]}")
+        else:
+            spark.sql(f"DROP TABLE {full}")
+    path = fresh_path(spark, name)
+    create_feature_table(spark, path, schema)
+    spark.catalog.createTable(full, path=path, source="parquet", schema=schema)
+    return full
+
+
 def append_table(df: DataFrame, path: str, schema) -> None:
     """Append rows by column name: schema columns in order, absent ones NULL, extras dropped."""
     from featurelab.operators.ingest import align_schema

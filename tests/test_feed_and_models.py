@@ -51,6 +51,24 @@ def test_publishing_again_replaces_the_copies(spark, sf001):
     assert read_feature_csv(spark, lasting_path(spark, "clean_urls_csv", origin)).count() == table.count()
 
 
+def test_feature_tables_are_created_anew(spark, sf001):
+    spark.sql("CREATE OR REPLACE TEMP VIEW clean_urls AS SELECT 1 AS other")
+    first, second = (publish.rebuild_feature_tables(spark, sf001).collect() for _ in range(2))
+    counts = {r["table_name"]: (r["column_count"], r["row_count"]) for r in first}
+    raw = spark.read.parquet(f"{sf001}/urls.parquet")
+    assert first == second and counts == {"urls": (82, raw.where("label IN (0, 1)").count()), "clean_urls": (82, clean_urls(spark, sf001).count())}
+    stored = spark.table("default.clean_urls")
+    assert stored.columns[:2] == ["url_id", "label"] and stored.columns[-1] == "inserted_at"
+    assert stored.drop("inserted_at").exceptAll(clean_urls(spark, sf001)).isEmpty() and stored.where("inserted_at IS NULL").isEmpty()
+    assert spark.table("default.urls").drop("source_file").exceptAll(raw.drop("source_file")).isEmpty()
+    spark.catalog.dropTempView("clean_urls")
+
+
+def test_rows_without_a_key_of_their_own_are_refused(spark):
+    rows = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (None, 0), (3, None), (4, 2)], "url_id long, label int")
+    assert sorted(r["url_id"] for r in publish._acceptable(rows).collect()) == [1, 2]
+
+
 def test_thresholds_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     y, s = rng.integers(0, 2, 400), rng.integers(0, 30, 400) / 30
