@@ -65,9 +65,9 @@ def balanced_shards(docs: DataFrame, columns: list[str], link: str, shards: int,
 
     Documents with equal ``link`` are linked (null: to none). Groups above a quarter shard are placed
     first, the largest ahead, and stay; only those that no shard has room for are cut. The other
-    documents start dealt out evenly in the order of ``columns``. In each round a group leans towards the shard that holds most of it, and its other
-    members move there as far as quotas allow: every move is matched by one back, so sizes never
-    differ by more than one row. Rounds end once nothing moves, or after ``rounds``. Repeated rows
+    documents start dealt out evenly in the order of ``columns``. In each round a group leans towards
+    the shard that holds most of it, and its other members move there as far as quotas allow: every
+    move is matched by one back, so sizes never differ by more than one row. Rounds end once nothing moves, or after ``rounds``. Repeated rows
     are rows of their own; an empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -95,7 +95,9 @@ def balanced_shards(docs: DataFrame, columns: list[str], link: str, shards: int,
         # Ties go to a random shard, so that groups don't all lean the same way.
         goal = held.groupBy("_link").agg(F.max(F.struct("n", F.xxhash64("_link", "shard").alias("tie"), "shard")).alias("most")) \
             .select("_link", F.col("most.shard").alias("goal"))
-        aimed = rows.join(goal, "_link", "left")
+        # Unlinked documents have no goal; in the join they would all meet in one task.
+        aimed = rows.where("_link is not null").join(goal, "_link") \
+            .unionByName(rows.where("_link is null").withColumn("goal", F.lit(None).cast("int")))
         wishes = aimed.groupBy("shard", "goal").count().collect()  # at most shards * (shards + 1) rows
         moves = plan_moves({(r.shard, r.goal): r["count"] for r in wishes if r.goal is not None and r.goal != r.shard},
                            {r.shard: r["count"] for r in wishes if r.goal is None})
