@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -63,18 +64,30 @@ class ForcedBoundaryBpe(dict):
         return [symbols[a:b] for a, b in zip([0, *at], [*at, len(symbols)])]
 
     def merge(self, fragment: tuple[str, ...]) -> list[int]:
-        """Ids of a fragment: the earliest-learned merge first, leftmost among equals."""
-        parts, rank, never = list(fragment), self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, never) for pair in self.pairs(fragment)]
-        while ranks and (best := min(ranks)) < never:
-            i = ranks.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), never)
-        return [self.ids[p] for p in parts]
+        """Ids of a fragment: the earliest-learned merge first, leftmost among equals.
+
+        Possible merges wait in a queue by rank and place, so that time grows little faster than length.
+        A part that was merged into its left neighbour becomes empty, and its waiting merges lapse.
+        """
+        parts, rank, n = list(fragment), self.ranks.get, len(fragment)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting = [(r, i) for i, pair in enumerate(self.pairs(fragment)) if (r := rank(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            r, i = heappop(waiting)
+            j = after[i]
+            if not parts[i] or j == n or rank((parts[i], parts[j])) != r:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], ""
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+                if (r := rank((parts[i], parts[k]))) is not None:
+                    heappush(waiting, (r, i))
+            h = before[i]
+            if h >= 0 and (r := rank((parts[h], parts[i]))) is not None:
+                heappush(waiting, (r, h))
+        return [self.ids[p] for p in parts if p]
 
     def split(self, text: str) -> list[str]:
         """Normalized pre-tokens by the file's own rules."""

@@ -33,6 +33,11 @@ def test_forced_boundaries_cut_words_without_changing_ids(word_bpe, library):
         assert np.frombuffer(encoder[word.encode()][0], "<i4").tolist() == expected(library, word)
 
 
+def test_a_very_long_word_takes_seconds(word_bpe, library):
+    word = "".join(np.random.default_rng(4).choice(list("acgt"), 200_000))
+    assert np.frombuffer(bpe.ForcedBoundaryBpe(word_bpe)[word.encode()][0], "<i4").tolist() == expected(library, word)
+
+
 def test_token_counts_equal_the_library(odd_docs, word_bpe, library):
     got = token_counts.token_counts(odd_docs, word_bpe, limit=20).collect()
     want = sorted((str(r.doc_id), len((r.text or "").encode()), len(expected(library, r.text))) for r in odd_docs.collect())
