@@ -47,7 +47,8 @@ class FactorizationMachine:
         """Adaptive gradient descent on the log loss.
 
         Only terms that occur in at least ``least`` texts, and ``least`` standard deviations more or
-        less often with label 1 than by chance, get weights; the rest would be learnt by heart.
+        less often with label 1 than by chance, get weights and factors; the rest would be learnt by
+        heart. Pairs therefore count among terms that each lean one way, such as an insult and a group name.
         """
         if not texts:
             self.factors[:] = 0
@@ -102,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, id_column: str, tex
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([*frames, pd.DataFrame({"y": [], "terms": []})])
-        rows = rows.iloc[np.lexsort((rows["terms"].map(len), rows["y"]))]
+        rows = rows.iloc[np.lexsort((rows["terms"].map(lambda t: crc32(np.asarray(t, "<i4").tobytes())), rows["y"]))]
         model = FactorizationMachine().fit([np.asarray(t, np.int64) for t in rows["terms"]], rows["y"].to_numpy(np.float64))
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
