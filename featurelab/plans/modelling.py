@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.numeric import round_half_away
-from featurelab.operators import evaluation, models, reduction
-from featurelab.operators.cleaning import repair_infinite
+from featurelab.functions.numeric import is_infinite, round_half_away
+from featurelab.operators import deployment, evaluation, holdout, models, reduction
+from featurelab.operators.cleaning import collect_medians, features_where, repair_infinite
 from featurelab.operators.runs import best_mean_f1_model
 from featurelab.operators.split import stratified_split as split_rows
-from featurelab.plans.shared import _source_key, clean_urls
+from featurelab.plans.shared import _source_key, clean_urls, gap_medians, urls
 from featurelab.schema import FEATURES, ID, LABEL, MODEL_RUNS_SCHEMA
 from featurelab.session import lasting_path
 from featurelab.sources.merge import next_version
@@ -43,6 +43,8 @@ class ModelInput:
     components: reduction.Components
     k: int
     preset: str
+    scaling: reduction.Scaling
+    infinite: dict[str, float | None]  # what stands for a feature's infinities
 
 
 _LOCK = threading.Lock()
@@ -59,7 +61,8 @@ def model_input(spark: SparkSession, tables_dir: str, preset: str = "python") ->
         clean = clean_urls(spark, tables_dir)
         counts = clean.agg(*[F.count(f).alias(f) for f in FEATURES]).first()
         present = [f for f in FEATURES if counts[f] > 0]
-        repaired = repair_infinite(clean, present)
+        infinite = collect_medians(clean, features_where(clean, present, is_infinite), finite_only=True)
+        repaired = repair_infinite(clean, present, infinite)
         scaling = reduction.fit_scaling(repaired, present, ddof=0 if preset == "python" else 1)
         if preset == "r":
             kept = [i for i, s in enumerate(scaling.scales) if s > 0]
@@ -70,7 +73,7 @@ def model_input(spark: SparkSession, tables_dir: str, preset: str = "python") ->
         comps = reduction.fit_components(scaled, scaling.features)
         k = comps.count_for(VARIANCE_KEPT)
         scores_path = write_snapshot(reduction.project(scaled, comps, k), f"pca_scores_{preset}")
-        hit = ModelInput(scaled_path, scores_path, scaling.features, comps, k, preset)
+        hit = ModelInput(scaled_path, scores_path, scaling.features, comps, k, preset, scaling, infinite)
         _INPUTS[key] = hit
         return hit
 
@@ -265,13 +268,36 @@ def run_experiments(spark: SparkSession, mi: ModelInput, splits=SPLITS, names=MO
     return _run_rows(spark, results)
 
 
+def run_log_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the runs over these tables are logged."""
+    return lasting_path(spark, "model_runs", table_stamp(spark, tables_dir, "urls").origin)
+
+
 def model_experiment_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three classifiers on three stratified splits of the reduced clean table; nine runs, added to the lasting run log."""
     runs = run_experiments(spark, model_input(spark, tables_dir))
-    append_log(runs, lasting_path(spark, "model_runs", table_stamp(spark, tables_dir, "urls").origin), MODEL_RUNS_SCHEMA)
+    append_log(runs, run_log_path(spark, tables_dir), MODEL_RUNS_SCHEMA)
     return runs
 
 
+def deploy_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run and log the experiments, save the model that their log shows to be best, and classify every URL with it.
+
+    The best model has the highest mean F1 over this experiment's splits. It is trained again on all
+    clean rows and saved with its input preparation under the run's id; the saved copy, loaded anew,
+    classifies all stored rows, those that cleaning removed included.
+    """
+    mi, log = model_input(spark, tables_dir), run_log_path(spark, tables_dir)
+    run_id = append_log(run_experiments(spark, mi), log, MODEL_RUNS_SCHEMA).first()["run_id"]
+    logged = spark.read.schema(MODEL_RUNS_SCHEMA).parquet(log).where(F.col("run_id") == run_id)
+    name = best_mean_f1_model(logged).first()["model"]
+    fitted = _fit(name, models.as_vectors(_scores(spark, mi), array_col="scores"), mi.k, mi.preset)
+    preparation = deployment.Preparation(gap_medians(spark, tables_dir), mi.infinite, mi.scaling, mi.components.vectors[:, :mi.k])
+    path = f"{lasting_path(spark, 'deployed_models', table_stamp(spark, tables_dir, 'urls').origin)}/{run_id}"
+    deployment.save_model(spark, path, name, preparation, fitted)
+    return deployment.classify(urls(spark, tables_dir), *deployment.load_model(spark, path))
+
+
 def best_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model with the best mean logged F1, refit at 80/20, with its per-class report."""
     best = best_mean_f1_model(read_table(spark, tables_dir, "model_runs")).first()
@@ -295,3 +321,14 @@ def r_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.createDataFrame(_component_ranking(forest, mi.k), "rank int, component string, importance double") \
         .write.parquet(next_version(spark, lasting_path(spark, "r_component_importance", table_stamp(spark, tables_dir, "urls").origin)))
     return runs.drop("confusion_matrix")
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the other clean rows contradict each row's label, to review likely mislabelled URLs first."""
+    return holdout.label_doubts(clean_urls(spark, tables_dir), FEATURES)
+
+
+def rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a classifier trained on all earlier months does on each month's new URLs."""
+    rows = urls(spark, tables_dir).select(ID, LABEL, *FEATURES, holdout.utc_month("inserted_at").alias("month"))
+    return holdout.monthly_backtest(rows, FEATURES, lambda df: spark.read.parquet(write_snapshot(df, "first_seen")))

@@ -29,8 +29,8 @@ def _source_key(spark: SparkSession, tables_dir: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, table_path(tables_dir, name), table_stamp(spark, tables_dir, name).content)
 
 
-def clean_urls_with_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
-    """The cleaned feature table of ``urls`` and the log of its cleaning steps."""
+def _cleaned(spark: SparkSession, tables_dir: str) -> tuple[str, list[str], dict[str, float | None], list[dict]]:
+    """Path of the stored rows without duplicates, kept features, medians that fill gaps, and the log."""
     key = _source_key(spark, tables_dir, "urls")
     with _LOCK:
         hit = _CLEAN.get(key)
@@ -47,7 +47,17 @@ def clean_urls_with_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
                        PREPROCESSING_LOG_SCHEMA)
             hit = (paths[0], kept, medians, log)
             _CLEAN[key] = hit
-    path, kept, medians, log = hit
+    return hit
+
+
+def gap_medians(spark: SparkSession, tables_dir: str) -> dict[str, float | None]:
+    """The medians that fill the cleaned table's missing values, by feature."""
+    return dict(_cleaned(spark, tables_dir)[2])
+
+
+def clean_urls_with_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[dict]]:
+    """The cleaned feature table of ``urls`` and the log of its cleaning steps."""
+    path, kept, medians, log = _cleaned(spark, tables_dir)
     return finish_cleaning(spark.read.parquet(path), kept, medians), [dict(x) for x in log]
 
 
