@@ -268,7 +268,7 @@ def run_experiments(spark: SparkSession, mi: ModelInput, splits=SPLITS, names=MO
     return _run_rows(spark, results)
 
 
-def run_log_path(spark: SparkSession, tables_dir: str) -> str:
+def _run_log_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the runs over these tables are logged."""
     return lasting_path(spark, "model_runs", table_stamp(spark, tables_dir, "urls").origin)
 
@@ -276,7 +276,7 @@ def run_log_path(spark: SparkSession, tables_dir: str) -> str:
 def model_experiment_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three classifiers on three stratified splits of the reduced clean table; nine runs, added to the lasting run log."""
     runs = run_experiments(spark, model_input(spark, tables_dir))
-    append_log(runs, run_log_path(spark, tables_dir), MODEL_RUNS_SCHEMA)
+    append_log(runs, _run_log_path(spark, tables_dir), MODEL_RUNS_SCHEMA)
     return runs
 
 
@@ -287,7 +287,7 @@ def deploy_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean rows and saved with its input preparation under the run's id; the saved copy, loaded anew,
     classifies all stored rows, those that cleaning removed included.
     """
-    mi, log = model_input(spark, tables_dir), run_log_path(spark, tables_dir)
+    mi, log = model_input(spark, tables_dir), _run_log_path(spark, tables_dir)
     run_id = append_log(run_experiments(spark, mi), log, MODEL_RUNS_SCHEMA).first()["run_id"]
     logged = spark.read.schema(MODEL_RUNS_SCHEMA).parquet(log).where(F.col("run_id") == run_id)
     name = best_mean_f1_model(logged).first()["model"]
