@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
-from math import log, log10
+from math import log10
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,8 @@ ALPHABET = 256
 BLOCK_BYTES = 64 << 20  # text whose distinct words and steps are listed together
 ROWS = 300  # documents taken at a time
 LISTED = 1 << 16  # entries of a list row
-MERGED = 1 << 20  # listed steps that wait to be merged
+MERGED = 1 << 20  # steps that wait to be merged or priced
+SHARED = 3  # bytes of the pieces whose counts every task knows
 
 
 def text_tokens(text: bytes) -> list[bytes]:
@@ -47,56 +48,95 @@ def byte_steps(lines: list[bytes], order: int) -> np.ndarray:
     return steps[inside]
 
 
-def step_prices(steps: DataFrame) -> DataFrame:
-    """Log10 probability of each step's last byte after its context.
+class Level:
+    """Training counts of all pieces of one length; a piece is a context and its next byte, as one number."""
 
-    ``steps`` has (term, total), total being the training count (0: only to be scored); some total
-    is above 0. The trie holds every context suffix. A context seen T times with D different next
-    bytes gives a byte seen n times n/(T+D) and escapes to the next shorter context with D/(T+D).
-    Bytes that the longer context has seen are excluded from the shorter one's totals, so the
-    probabilities of all bytes sum to 1. Past the empty context the bytes not yet seen are equally
-    likely.
+    def __init__(self, pieces: np.ndarray, counts: np.ndarray):
+        self.pieces, self.counts = pieces, counts
+        self.starts = np.flatnonzero(np.diff(pieces >> 8, prepend=-1))
+        self.contexts = pieces[self.starts] >> 8
+        self.totals = np.add.reduceat(counts, self.starts) if len(pieces) else counts
+        self.kinds = np.diff(self.starts, append=len(pieces))
+
+
+def ending(pieces: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each piece."""
+    return pieces & (1 << 8 * length) - 1
+
+
+def look_up(wanted: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted number in a sorted list (any place if it isn't there), and whether it is there."""
+    at = np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)
+    return at, listed[at] == wanted
+
+
+def piece_prices(pieces: np.ndarray, levels: list[Level], discount: float) -> np.ndarray:
+    """Log10 probability of each piece's last byte after its context; ``levels[k]`` has contexts of k bytes.
+
+    In a context seen T times with D different next bytes, a byte seen n times has probability
+    (n - discount)/T, and discount * D/T escapes to the next shorter context. Bytes that the longer
+    context has seen are excluded from the shorter one's T and D, so the probabilities of all bytes
+    sum to 1. Past the empty context the bytes not yet seen are equally likely.
+    """
+    price, left, longer = np.zeros(len(pieces)), np.arange(len(pieces)), None
+    for length, level in reversed([*enumerate(levels, 1)]):
+        if not len(level.pieces):
+            continue
+        wanted = ending(pieces[left], length)
+        at, known = look_up(wanted >> 8, level.contexts)
+        total, kinds = np.where(known, level.totals[at], 0), np.where(known, level.kinds[at], 0)
+        if longer:
+            excluded = np.add.reduceat(level.counts[look_up(ending(longer.pieces, length), level.pieces)[0]], longer.starts)
+            above, escaped = look_up(ending(pieces[left] >> 8, length), longer.contexts)
+            total = total - np.where(escaped, excluded[above], 0)
+            kinds = kinds - np.where(escaped, longer.kinds[above], 0)
+        at, seen = look_up(wanted, level.pieces)
+        share = np.where(seen, level.counts[at] - discount, discount * kinds)
+        price[left] += np.log10(np.where(total > 0, share, 1) / np.maximum(total, 1))
+        left, longer = left[~seen], level
+    price[left] -= log10(max(1, ALPHABET - len(levels[0].pieces)))
+    return price
+
+
+def step_prices(steps: DataFrame, order: int, discount: float) -> DataFrame:
+    """(step, price) for distinct steps with their training ``total`` (0: only to be scored); some total is above 0.
+
+    Steps whose last SHARED context bytes agree are priced together: they hold every longer context
+    that a price depends on, and there are at most 256**(order + 1 - SHARED) of them. Counts of the shorter contexts,
+    at most 256**SHARED, go to all tasks.
     """
-    head, tail = "substring({0}, 1, octet_length({0}) - 1)", "substring({0}, 2, octet_length({0}) - 1)"
-    context = F.expr(head.format("piece")).alias("context")
-
-    def suffixes(steps: DataFrame) -> DataFrame:
-        return steps.select("*", F.explode(F.sequence(F.lit(1), F.octet_length("term"))).alias("k")) \
-            .withColumn("piece", F.expr("substring(term, octet_length(term) - k + 1, k)"))
-
-    counts = stored(suffixes(steps.select("term", "total")).groupBy("piece").agg(
-        F.sum("total").alias("n"), F.max(F.col("k") == F.octet_length("term")).alias("asked")), "trie")
-    seen = counts.where("n > 0")
-    nodes = seen.groupBy(context).agg(F.sum("n").alias("t"), F.count("*").alias("d"))
-    # A step seen in its own context needs no shorter one.
-    direct = seen.where("asked").select("piece", "n", context).join(nodes, "context") \
-        .select(F.col("piece").alias("term"), F.log10(F.col("n") / (F.col("t") + F.col("d"))).alias("price"))
-    unseen = suffixes(counts.where("asked and n = 0").select(F.col("piece").alias("term"))).select("term", "piece", context)
-    tried = unseen.select("context").distinct()
-    excluded = seen.where("octet_length(piece) > 1").select(context, F.expr(tail.format("piece")).alias("piece")) \
-        .join(tried, "context", "left_semi").join(seen, "piece").groupBy("context").agg(F.sum("n").alias("x"))
-    above = nodes.select(F.col("context").alias("shorter"), F.col("t").alias("t_up"), F.col("d").alias("d_up"))
-    nodes = nodes.join(tried, "context", "left_semi").join(excluded, "context", "left") \
-        .withColumn("shorter", F.when(F.octet_length("context") > 0, F.expr(tail.format("context")))).join(above, "shorter", "left") \
-        .select("context", "t", "d", (F.col("t_up") - F.col("x")).alias("t_left"), (F.col("d_up") - F.col("d")).alias("d_left"))
-    paths = unseen.join(nodes, "context").join(seen.select("piece", "n"), "piece", "left").groupBy("term").agg(F.array_sort(F.collect_list(
-        F.struct((-F.octet_length("piece")).alias("k"), "n", "t", "d", "t_left", "d_left"))).alias("path"))
-
-    def follow(state: Column, node: Column) -> Column:
-        t = F.coalesce(state["t"], node["t"]).cast("double")
-        d = F.coalesce(state["d"], node["d"]).cast("double")
-        found = node["n"].isNotNull()
-        cost = F.when(found, F.log10(node["n"] / (t + d))).when(d > 0, F.log10(d / (t + d))).otherwise(0.0)
-        moved = F.struct(found.alias("done"), (state["cost"] + cost).alias("cost"),
-                         node["t_left"].cast("double").alias("t"), node["d_left"].cast("double").alias("d"),
-                         node["d"].cast("double").alias("seen"))
-        return F.when(state["done"], state).otherwise(moved)
-
-    none = F.lit(None).cast("double")
-    start = F.struct(F.lit(False).alias("done"), F.lit(0.0).alias("cost"), none.alias("t"), none.alias("d"), none.alias("seen"))
-    last = paths.select("term", F.aggregate("path", start, follow).alias("s"))
-    return direct.union(last.select("term", F.when(F.col("s.done"), F.col("s.cost")).otherwise(
-        F.col("s.cost") - F.log10(F.greatest(F.lit(1.0), ALPHABET - F.col("s.seen")))).alias("price")))
+    short = min(SHARED, order + 1)
+    found = steps.where("total > 0").groupBy(F.col("step").bitwiseAND((1 << 8 * short) - 1).alias("piece")) \
+        .agg(F.sum("total").alias("n")).toPandas().sort_values("piece")
+
+    def levels(pieces: np.ndarray, counts: np.ndarray, lengths: range) -> list[Level]:
+        return [Level(*merge_counts([(ending(pieces, k), counts)])) for k in lengths]
+
+    shared = steps.sparkSession.sparkContext.broadcast(levels(found["piece"].to_numpy(), found["n"].to_numpy(), range(1, short + 1)))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def priced(rows: pa.Table) -> pa.RecordBatch:
+            step, total = rows["step"].to_numpy(), rows["total"].to_numpy()
+            own = levels(step[total > 0], total[total > 0], range(short + 1, order + 2))
+            return pa.RecordBatch.from_arrays([pa.array(step), pa.array(piece_prices(step, shared.value + own, discount))], ["step", "price"])
+
+        waiting, size, enough = [], 0, MERGED
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.num_rows
+            if size >= enough:
+                rows = pa.Table.from_batches(waiting)
+                ends = rows["ending"].to_numpy()
+                whole = int(np.searchsorted(ends, ends[-1]))  # the last group may go on in the next batch
+                if whole:
+                    yield priced(rows.slice(0, whole))
+                waiting, size = rows.slice(whole).to_batches(), size - whole
+                enough = max(MERGED, 2 * size)
+        if size:
+            yield priced(pa.Table.from_batches(waiting))
+
+    return steps.withColumn("ending", F.shiftright("step", 8).bitwiseAND((1 << 8 * SHARED) - 1)).select("step", "total", "ending") \
+        .repartition("ending").sortWithinPartitions("ending").mapInArrow(price, "step long, price double")
 
 
 def merge_counts(lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,19 +191,18 @@ def list_blocks(rows: DataFrame, order: int) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text: str = "text", order: int = 5,
-                prior: float = 1000.0) -> DataFrame:
+                discount: float = 0.3) -> DataFrame:
     """(id, learned, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
-    The model learns from all documents where ``learn`` holds and scores all of them. It predicts a
-    token from what the document has shown so far, escaping with prior/(prior + tokens so far) to
-    the corpus: in equal parts its word counts and the byte trie, whose contexts of up to ``order``
-    bytes (7 at most) run across words, so that word order counts. ``score`` is the text's log10
+    The byte trie learns from all documents where ``learn`` holds and scores all of them. Its contexts
+    of up to ``order`` bytes (6 at most) run across words, so that word order counts; each byte kind
+    seen in a context gives ``discount`` of its count to the escape. ``score`` is the text's log10
     probability; ``base_score`` is that of an add-one word model.
     Null texts are empty and hold the end token alone; with nothing to learn from, every byte is
     equally likely. Repeated rows count and are scored as often as they occur.
     """
-    if order > 7:
-        raise ValueError("order is 7 at most")
+    if order > 6:
+        raise ValueError("order is 6 at most")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text).alias("text"))
     blocks = list_blocks(rows, order)
     lists = blocks.where("word is not null")
@@ -173,50 +212,31 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text:
     n, v = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
 
     if n:
-        term = F.unhex(F.substring(F.lpad(F.hex("step"), 16, "0"), 15 - 2 * order, 2 * order + 2)).alias("term")
         # Each step keeps the blocks that ask for its price, so that their lists are shuffled once.
         totals = stored(step_lists.groupBy("step").agg(F.sum("step_n").alias("total"), F.collect_list("block").alias("blocks")), "steps")
-        prices = step_prices(totals.select(term, "total")).select(F.conv(F.hex("term"), 16, -10).cast("long").alias("step"), "price")
-        priced = totals.join(prices, "step").select(F.explode("blocks").alias("block"), "step", "price")
+        priced = totals.join(step_prices(totals.select("step", "total"), order, discount), "step") \
+            .select(F.explode("blocks").alias("block"), "step", "price")
     else:
         priced = step_lists.withColumn("price", F.lit(-log10(ALPHABET)))
     facts = priced.select(F.col("block").alias("place"), "step", F.lit(None).cast("binary").alias("word"), F.col("price").alias("value")) \
         .union(word_lists.join(words, "word").select("block", F.lit(None).cast("long"), "word", F.col("seen").cast("double")))
     schema = with_fields(blocks, ["id", "learned"], "n_tokens long, n_known long, base_score double, score double")
     arrow = to_arrow_schema(schema)
-    half = 0.5 if n else 1.0
 
-    def score(lines: list[bytes], steps: pd.Index, price: np.ndarray, places: dict[bytes, int], counts: np.ndarray) -> list[np.ndarray]:
+    def score(lines: list[bytes], steps: pd.Index, price: np.ndarray, counts: dict[bytes, float]) -> list[np.ndarray]:
         found = [line.split(b" ") for line in lines]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        lengths, sizes = (np.fromiter(map(len, some), np.int64, len(lines)) for some in (found, lines))
+        seen = np.fromiter(map(counts.__getitem__, chain.from_iterable(found)), np.float64, lengths.sum())
         first = np.cumsum(lengths) - lengths
-        tokens = list(chain.from_iterable(found))
-        own = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
-        # A word is spelled with its closing space, which the end token doesn't have.
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
-        sizes[first + lengths - 1] -= 1
-        spelled = np.add.reduceat(price[steps.get_indexer(byte_steps(lines, order))], np.cumsum(sizes) - sizes)
-
-        key = np.repeat(np.arange(len(found)) << 32, lengths) | own
-        by_word = np.argsort(key, kind="stable")
-        runs = np.flatnonzero(np.diff(key[by_word], prepend=-1))
-        before = np.empty(len(key), np.int64)
-        before[by_word] = np.arange(len(key)) - np.repeat(runs, np.diff(runs, append=len(key)))
-        so_far = np.arange(len(key)) - np.repeat(first, lengths)
-        seen = counts[own]
-        with np.errstate(divide="ignore"):
-            shown = np.log(before + prior * half * seen / max(1, n))
-        drawn = np.logaddexp(shown, log(prior * half) + spelled * log(10)) - np.log(so_far + prior)
-        return [lengths, *[np.add.reduceat(x, first) for x in (
-            (seen > 0).astype(np.int64), np.log10((seen + 1) / (n + v + 1)), drawn / log(10))]]
+        return [lengths, np.add.reduceat((seen > 0).astype(np.int64), first), np.add.reduceat(np.log10((seen + 1) / (n + v + 1)), first),
+                np.add.reduceat(price[steps.get_indexer(byte_steps(lines, order))], np.cumsum(sizes) - sizes)]
 
     def add_up(rows: pa.Table, facts: pa.Table) -> pa.Table:
         spelled = facts.filter(facts["step"].is_valid())
         known = facts.filter(facts["word"].is_valid())
         steps, price = pd.Index(spelled["step"].to_numpy()), spelled["value"].to_numpy()
-        places = {w: i for i, w in enumerate(known["word"].to_pylist())}
-        counts = known["value"].to_numpy()
-        made = [score(rows["line"].slice(i, ROWS).to_pylist(), steps, price, places, counts) for i in range(0, rows.num_rows, ROWS)]
+        counts = dict(zip(known["word"].to_pylist(), known["value"].to_pylist()))
+        made = [score(rows["line"].slice(i, ROWS).to_pylist(), steps, price, counts) for i in range(0, rows.num_rows, ROWS)]
         return pa.Table.from_arrays([rows["id"], rows["learned"], *[pa.array(np.concatenate(c)) for c in zip(*made)]], schema=arrow)
 
     out = blocks.where("line is not null").select("id", "learned", "block", "line").groupBy("block") \

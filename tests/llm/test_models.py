@@ -30,18 +30,53 @@ def test_trie_probabilities_sum_to_one(spark):
     words = {b"banana": 3, b"band": 2, b"nab": 1}
     steps = Counter()
     for word, times in words.items():
-        for step in ppm.byte_steps([word + b" "], 3).tolist():
-            steps[step.to_bytes(4)] += times
-    contexts = {s[:-1] for s in steps} | {b"zan", b" x"}
-    rows = [(bytearray(c + bytes([b])), steps[c + bytes([b])]) for c in contexts for b in range(256)]
-    priced = ppm.step_prices(spark.createDataFrame(rows, "term binary, total long")).collect()
+        for step in ppm.byte_steps([word + b" "], 5).tolist():
+            steps[step] += times
+    contexts = {s >> 8 for s in steps} | {int.from_bytes(c) for c in (b"bazan", b"xx an", b"\xff\xfe\xfd\xfc\xfb")}
+    rows = [(c << 8 | b, steps[c << 8 | b]) for c in contexts for b in range(256)]
     total = Counter()
-    for r in priced:
-        total[bytes(r.term)[:-1]] += 10**r.price
+    for r in ppm.step_prices(spark.createDataFrame(rows, "step long, total long"), 5, 0.3).collect():
+        total[r.step >> 8] += 10**r.price
     assert set(total) == contexts
     assert all(t == pytest.approx(1) for t in total.values())
 
 
+def brute_score(line, seen, order, discount):
+    """Log10 probability of a line, byte by byte; ``seen`` maps contexts to counts of their next bytes."""
+    line, score = b"\n" * (order - 1) + b" " + line, 0.0
+    for at in range(order, len(line)):
+        excluded = set()
+        for length in range(order, -1, -1):
+            counts = {b: n for b, n in seen.get(line[at - length:at], {}).items() if b not in excluded}
+            if line[at] in counts:
+                score += log10((counts[line[at]] - discount) / sum(counts.values()))
+                break
+            if counts:
+                score += log10(discount * len(counts) / sum(counts.values()))
+            excluded |= set(counts)
+        else:
+            score -= log10(256 - len(excluded))
+    return score
+
+
+@pytest.mark.parametrize("order", [1, 2, 5])
+def test_scores_equal_a_plain_model(spark, odd_docs, order):
+    docs = odd_docs.union(spark.createDataFrame([(50, "the queen sang zzz to 漢 dogs", "", 0, 0.0)], odd_docs.schema))
+    learn = F.col("doc_id") % 5 != 0
+    rows = docs.select("doc_id", "text", learn.alias("learn")).collect()
+    lines = {r.doc_id: b" ".join((r.text or "").encode().lower().split() + [ppm.END]) for r in rows}
+    seen = {}
+    for line in (lines[r.doc_id] for r in rows if r.learn):
+        line = b"\n" * (order - 1) + b" " + line
+        for at in range(order, len(line)):
+            for length in range(order + 1):
+                seen.setdefault(line[at - length:at], Counter())[line[at]] += 1
+    got = ppm.score_texts(docs, learn, order=order).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.score == pytest.approx(brute_score(lines[r.doc_id], seen, order, 0.3))
+
+
 def test_scoring_without_training_rows(odd_docs, no_docs):
     got = ppm.score_texts(odd_docs, F.lit(False)).collect()
     assert all(r.train_tokens == 0 and r.n_known == 0 and r.score < 0 for r in got)
