@@ -17,6 +17,7 @@ from featurelab.llm.text import map_texts
 
 PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 16, dtype=np.uint64)
 CROWD = 16_384  # fingerprints that one task compares under one key
+MATES = 64  # unrelated fingerprints that share a key, on average at most
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -50,17 +51,26 @@ def fingerprints(docs: DataFrame, keep: list[str], text: str, shingle: int = 4)
     return map_texts(docs, text, keep, run, "bits long")
 
 
-def block_keys(bits: Column, distance: int) -> list[Column]:
+def equal_blocks(rows: int, distance: int, mates: float = MATES) -> int:
+    """How many equal blocks a key needs so that at most ``mates`` of ``rows`` random fingerprints share it; 2 at least."""
+    equal = 2
+    while rows > mates * 2 ** (64 * equal / (distance + equal)) and distance + equal < 64:
+        equal += 1
+    return equal
+
+
+def block_keys(bits: Column, distance: int, equal: int = 2) -> list[Column]:
     """Keys of which two fingerprints within ``distance`` bits share at least one.
 
-    The 64 bits are cut into distance + 2 blocks. At most ``distance`` of them can differ, so two
-    blocks are equal; there is one key for each pair of blocks.
+    The 64 bits are cut into distance + equal blocks. At most ``distance`` of them can differ, so
+    ``equal`` blocks are the same; there is one key for each choice of that many blocks.
     """
-    cuts = [64 * i // (distance + 2) for i in range(distance + 3)]
+    blocks = distance + equal
+    cuts = [64 * i // blocks for i in range(blocks + 1)]
     masks = [sum(1 << b for b in range(lo, hi)) for lo, hi in zip(cuts, cuts[1:])]
     signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return [F.struct(F.lit(i).alias("pair"), bits.bitwiseAND(F.lit(signed(a | b))).alias("key"))
-            for i, (a, b) in enumerate(combinations(masks, 2))]
+    return [F.struct(F.lit(i).alias("pair"), bits.bitwiseAND(F.lit(signed(sum(chosen)))).alias("key"))
+            for i, chosen in enumerate(combinations(masks, equal))]
 
 
 def linked(keys: np.ndarray, bits: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,14 +96,16 @@ def linked(keys: np.ndarray, bits: np.ndarray, distance: int) -> Iterator[tuple[
         step += 1
 
 
-def links(bits: DataFrame, distance: int) -> DataFrame:
+def links(bits: DataFrame, distance: int, mates: float = MATES) -> DataFrame:
     """(a, b) links that connect all distinct fingerprints within ``distance`` bits of each other.
 
     Links that a task has already implied by others are left out, so a dense group gives about as
     many rows as it has members. A key shared by more than CROWD fingerprints is cut into tiles,
-    and each pair of tiles is a task's work of its own.
+    and each pair of tiles is a task's work of its own. Keys grow longer with the number of
+    fingerprints, so that each meets a bounded number of unrelated ones.
     """
-    keyed = bits.select("bits", F.explode(F.array(block_keys(F.col("bits"), distance))).alias("k")).select("bits", "k.*")
+    keys = block_keys(F.col("bits"), distance, equal_blocks(bits.count(), distance, mates))
+    keyed = bits.select("bits", F.explode(F.array(keys)).alias("k")).select("bits", "k.*")
     sizes = keyed.groupBy("pair", "key").agg(F.count("*").alias("n")).where("n > 1")
     tiles = F.ceil(F.col("n") / CROWD).cast("int")
     own = F.pmod(F.xxhash64("bits"), F.col("tiles")).cast("int")
