@@ -15,9 +15,10 @@ from featurelab.llm.tables import number_rows
 from featurelab.llm.text import plain_words, with_fields
 
 SPACE = 1 << 16  # hashed terms
-PASSAGE, STEP = 24, 6  # words of a passage, and between the starts of two in a document
+PASSAGE = 24  # words of a passage
+SHORT_PASSAGE = 6  # words of a passage for items that fill less than half of a usual one
 RANK = 64
-BLOCK = 2000  # benchmark items searched for in one scan
+BLOCK = 10_000  # benchmark items searched for in one scan
 
 
 class Item(NamedTuple):
@@ -52,9 +53,9 @@ def term_weights(docs: DataFrame, text: str) -> np.ndarray:
     return np.log((df[SPACE] + 1) / (df[:SPACE] + 1)).astype(np.float32) + 0.1
 
 
-def passages(terms: np.ndarray, step: int) -> np.ndarray:
-    """Start of each passage: one every ``step`` words, and one that ends with the text."""
-    last = max(0, len(terms) - PASSAGE)
+def passages(terms: np.ndarray, step: int, span: int = PASSAGE) -> np.ndarray:
+    """Start of each passage of ``span`` words: one every ``step`` words, and one that ends with the text."""
+    last = max(0, len(terms) - span)
     return np.unique(np.append(np.arange(0, last + 1, step), last))
 
 
@@ -103,15 +104,15 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - left.bit_count()
 
 
-def regions(near: dict[int, float], span: int) -> list[tuple[int, int, float]]:
-    """(first start, last start, best similarity) of each run of overlapping passages.
+def regions(near: dict[int, float], longest: int, span: int) -> list[tuple[int, int, float]]:
+    """(first start, last start, best similarity) of each run of overlapping passages of ``span`` words.
 
-    ``near`` maps starts, in rising order, to similarities. A run longer than ``span`` words is
+    ``near`` maps starts, in rising order, to similarities. A run longer than ``longest`` words is
     continued in a new region, so that words from far apart don't add up to an item.
     """
     found: list[tuple[int, int, float]] = []
     for start, similarity in near.items():
-        if found and start < found[-1][1] + PASSAGE and start <= found[-1][0] + span:
+        if found and start < found[-1][1] + span and start <= found[-1][0] + longest:
             found[-1] = found[-1][0], start, max(found[-1][2], similarity)
         else:
             found.append((start, start, similarity))
@@ -119,40 +120,37 @@ def regions(near: dict[int, float], span: int) -> list[tuple[int, int, float]]:
 
 
 class Searcher:
-    """Compares documents with a block of benchmark items."""
+    """Compares documents with a block of benchmark items, in passages of ``span`` words."""
 
-    def __init__(self, items: list[Item], weights: np.ndarray, basis: np.ndarray, near: float, copied: float, reworded: float):
-        self.items, self.weights = items, weights
-        self.vectors = basis * weights[:, None]
-        self.near, self.copied, self.reworded = near, copied, reworded
+    def __init__(self, items: list[Item], weights: np.ndarray, vectors: np.ndarray, near: float, copied: float, reworded: float,
+                 span: int = PASSAGE):
+        self.items, self.weights, self.vectors = items, weights, vectors
+        self.near, self.copied, self.reworded, self.span = near, copied, reworded, span
         terms = [hashed(i.words) for i in items]
         self.known = np.zeros(SPACE, bool)
-        self.known[np.concatenate([*terms, np.zeros(0, np.int64)])] = True
-        starts = [(i, s) for i, t in enumerate(terms) if len(t) for s in passages(t, PASSAGE // 2)]
+        self.known[np.concatenate(terms)] = True
+        starts = [(i, s) for i, t in enumerate(terms) for s in passages(t, span // 2, span)]
         self.owner = np.array([i for i, _ in starts], np.int64)
-        self.targets = self.unit(np.stack([self.vectors[terms[i][s:s + PASSAGE]].sum(0) for i, s in starts])) \
-            if starts else np.zeros((0, RANK), np.float32)
+        self.targets = self.unit(np.stack([self.vectors[terms[i][s:s + span]].sum(0) for i, s in starts]))
 
     @staticmethod
     def unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
-    def search(self, text: bytes) -> list[tuple[object, float, float, int, int]]:
-        """(item_id, similarity, share, first word, end word) of each item found in a text."""
-        words = plain_words(text)
-        if not words or not len(self.targets):
+    def search(self, words: list[bytes], terms: np.ndarray) -> list[tuple[object, float, float, int, int]]:
+        """(item_id, similarity, share, first word, end word) of each item found in a text's words."""
+        if not words:
             return []
-        terms = hashed(words)
         mass = self.weights[terms] ** 2
         sums = np.concatenate([[0], np.cumsum(mass)]), np.concatenate([[0], np.cumsum(mass * self.known[terms])])
-        starts = passages(terms, STEP)
-        ends = np.minimum(starts + PASSAGE, len(terms))
+        starts = passages(terms, max(1, self.span // 4), self.span)
+        ends = np.minimum(starts + self.span, len(terms))
         # A passage whose weight lies mostly on words that no item has is near none of them.
         starts = starts[sums[1][ends] - sums[1][starts] >= 0.3 * (sums[0][ends] - sums[0][starts])]
         hits: dict[int, dict[int, float]] = {}
-        for i in range(0, len(starts), 256):
-            some = starts[i:i + 256]
-            inside = np.minimum(some[:, None] + np.arange(PASSAGE), len(terms) - 1)
+        for i in range(0, len(starts), 128):
+            some = starts[i:i + 128]
+            inside = np.minimum(some[:, None] + np.arange(self.span), len(terms) - 1)
             near = self.unit(self.vectors[terms[inside]].sum(1)) @ self.targets.T
             for row, target in zip(*np.nonzero(near >= self.near)):
                 own, start = hits.setdefault(int(self.owner[target]), {}), int(some[row])
@@ -161,8 +159,8 @@ class Searcher:
         for item, own in hits.items():
             item_id, wanted, answer = self.items[item]
             leaks = []
-            for start, last, similarity in regions(own, len(wanted)):
-                first, end = max(0, start - len(wanted)), min(len(words), last + PASSAGE + len(wanted))
+            for start, last, similarity in regions(own, len(wanted), self.span):
+                first, end = max(0, start - len(wanted)), min(len(words), last + self.span + len(wanted))
                 share = common_words(wanted, words[first:end]) / len(wanted)
                 if share >= self.copied or share >= self.reworded and 2 * len(answer.intersection(words[first:end])) > len(answer):
                     leaks.append((share, similarity, first, end))
@@ -179,14 +177,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Passages of documents and items meet in a latent space of their TF-IDF weights. Where their
     cosine is at least ``near``, overlapping passages form a region, and the longest common subsequence
-    of the item and the words in and around each region decides: a ``copied`` share of the item is a leak, and so is a ``reworded`` share that
-    also keeps most of the answer. Without an ``answer`` column, the item's four rarest words stand
-    for it. Whole texts are searched; the benchmark is taken in blocks of BLOCK items, with one scan
-    of the documents each. Null and empty texts and items match nothing. Repeated rows are all found.
+    of the item and the words in and around each region decides: a ``copied`` share of the item is a
+    leak, and so is a ``reworded`` share that also keeps most of the answer. Without an ``answer``
+    column, the item's four rarest words stand for it. Items of fewer than PASSAGE / 2 words are searched
+    for in short passages, and only as copies, since few words make no paraphrase. Whole texts are
+    searched; the benchmark is taken in blocks of BLOCK items, with one scan of the documents each.
+    Null and empty texts and items match nothing. Repeated rows are all found.
     """
     spark = docs.sparkSession
     weights = term_weights(docs, text)
-    basis = latent_space(benchmark, item_text, weights)
+    vectors = latent_space(benchmark, item_text, weights) * weights[:, None]
     rows = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).cast("binary").alias("words"),
                             (F.col(answer) if answer else F.lit(None)).cast("binary").alias("answer"))
     numbered = number_rows(rows, [], ["item", "words"], "n")
@@ -200,11 +200,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
             kept = plain_words(bytes(r.answer)) if r.answer else sorted(set(words), key=lambda w: (-weights[crc32(w) % SPACE], w))[:4]
             if words:
                 items.append(Item(r.item, words, set(kept)))
-        searcher = spark.sparkContext.broadcast(Searcher(items, weights, basis, near, copied, reworded))
+        long = [i for i in items if len(i.words) >= PASSAGE // 2]
+        short = [i for i in items if len(i.words) < PASSAGE // 2]
+        searchers = spark.sparkContext.broadcast(
+            [Searcher(some, weights, vectors, near, copied, least, span)
+             for some, least, span in ((long, reworded, PASSAGE), (short, copied, SHORT_PASSAGE)) if some])
 
-        def search(frames: Iterator[pd.DataFrame], searcher=searcher) -> Iterator[pd.DataFrame]:
+        def search(frames: Iterator[pd.DataFrame], searchers=searchers) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                rows = [(i, *hit) for i, t in zip(frame["id"], frame["text"]) for hit in searcher.value.search(t)]
+                rows = []
+                for i, text in zip(frame["id"], frame["text"]):
+                    words = plain_words(text)
+                    terms = hashed(words)
+                    rows += [(i, *hit) for searcher in searchers.value for hit in searcher.search(words, terms)]
                 yield pd.DataFrame(rows, columns=schema.names)
 
         found = found.union(docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))

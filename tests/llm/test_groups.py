@@ -31,9 +31,10 @@ def test_links_connect_all_close_fingerprints(spark, monkeypatch):
     bits = sorted(set(bits))
     close = [(a, b) for i, a in enumerate(bits) for b in bits[i + 1:] if ((a ^ b) & (2**64 - 1)).bit_count() <= 4]
     frame = spark.createDataFrame([(b,) for b in bits], "bits long")
-    for crowd in (simhash.CROWD, 3):
+    assert [simhash.equal_blocks(n, 4) for n in (10**6, 10**9, 10**11)] == [2, 3, 4]
+    for crowd, mates in ((simhash.CROWD, simhash.MATES), (3, simhash.MATES), (simhash.CROWD, 2**-20)):
         monkeypatch.setattr(simhash, "CROWD", crowd)
-        found = tables.components(simhash.links(frame, 4)).collect()
+        found = tables.components(simhash.links(frame, 4, mates)).collect()
         assert {r.node: r.root for r in found} == {n: r for n, r in roots(bits, close).items() if n in {x for p in close for x in p}}
 
 
@@ -111,6 +112,19 @@ def test_a_nearer_passage_does_not_hide_a_leak(spark):
     assert [(r.doc_id, r.item_id) for r in got] == [(0, 1)] and got[0].first_word <= 430 and got[0].end_word >= 460
 
 
+def test_short_items_are_found_amid_other_words(spark):
+    """Made-up words: copies of items of 5 to 11 words, each among words that no item has."""
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdefghij"), 6))
+    items = [[word() for _ in range(5 + i % 7)] for i in range(60)]
+    filler = lambda n: [word() for _ in range(n)]
+    docs = [filler(int(rng.integers(0, 90))) + item + filler(80) for item in items[:40]]
+    docs += [filler(40) + item[:len(item) // 2] + filler(40) for item in items]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(frame, benchmark).collect()} == {(i, i) for i in range(40)}
+
+
 def test_longest_common_subsequence():
     def table(a, b):
         best = [0] * (len(b) + 1)
