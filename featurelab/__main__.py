@@ -1,7 +1,8 @@
 """Run one job over a folder of tables: ``python -m featurelab JOB TABLES_DIR [OUT_DIR]``.
 
 Without OUT_DIR the first rows are shown; with it the whole result is written there as Parquet.
-``python -m featurelab --list`` lists the jobs.
+``python -m featurelab --list`` lists the jobs. ``python -m featurelab --land CSV_PATH TABLES_DIR`` adds
+CSV files to the landed lines (``url_raw``) of a folder of tables.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from featurelab.operators.ingest import land_csv
 from featurelab.plans.catalog import jobs
 from featurelab.session import RECOMMENDED_CONF
+from featurelab.sources.tables import table_path
 
 
 def main(argv: list[str]) -> int:
@@ -28,6 +31,10 @@ def main(argv: list[str]) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if name == "--land":
+        land_csv(spark, argv[1], table_path(argv[2], "url_raw"))
+        spark.stop()
+        return 0
     result = available[name](spark, tables_dir)
     if len(argv) > 2:
         result.write.parquet(argv[2])

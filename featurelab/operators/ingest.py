@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.schema import FEATURES, ID, LABEL, LABEL_TEXT, LOAD_TIME, SOURCE_FILE
 from featurelab.session import work_dir
 from featurelab.sources.csv import parse_number
-from featurelab.sources.tables import write_snapshot
+from featurelab.sources.tables import hadoop_fs, write_snapshot
 
 # Renames applied after the general cleaning rule.
 RENAMES = {"sub_directory_longestwordlength": "subdirectory_longestwordlength"}
@@ -104,6 +104,39 @@ def assign_row_ids(df: DataFrame, order: list[str], id_col: str = "url_id", star
             .drop("_mid", "_pid", "_pos", "_off"))
 
 
+def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of outside CSV files with a header, as text, with file name, line number and landing time.
+
+    Column names are cleaned. Lines count from 1 after the header, blank ones left out; a file that
+    Spark reads in several pieces is numbered through. A file landed when it was last changed, so reading it
+    again gives equal rows. Files whose headers differ are an error.
+    """
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    rows = raw.select(F.col("_metadata.file_name").alias(SOURCE_FILE), F.col("_metadata.file_modification_time").alias("landed_at"),
+                      at.alias("_piece"), F.monotonically_increasing_id().alias("_at"),
+                      *[F.col(f"`{name}`").alias(clean) for _, name, clean in sanitize_columns(raw.columns)])
+    rows = spark.read.schema(rows.schema).parquet(write_snapshot(rows, "landed_csv"))
+    before = Window.partitionBy("_piece.file").orderBy("_piece.start").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = rows.groupBy("_piece").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")) \
+        .select("_piece", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(pieces, "_piece").withColumn("line_no", F.col("_at") + F.col("_shift")) \
+        .select(SOURCE_FILE, "line_no", "landed_at", *rows.columns[4:])
+
+
+def land_csv(spark: SparkSession, path: str, landing: str) -> DataFrame:
+    """Add outside CSV files to the Parquet folder ``landing`` of landed lines; returns all of its lines.
+
+    An existing folder keeps its columns: absent ones are NULL, others are dropped.
+    """
+    rows = read_landed_csv(spark, path)
+    fs, folder = hadoop_fs(spark, landing)
+    if fs.exists(folder):
+        rows = align_schema(rows, spark.read.parquet(landing).schema)
+    rows.write.mode("append").parquet(landing)
+    return spark.read.parquet(landing)
+
+
 def landed_features(raw: DataFrame) -> list[str]:
     """Features of the stored table that a landed table has, by cleaned name."""
     names = {sanitize_name(c) for c in raw.columns}
