@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.quantiles import exact_quantiles
 from featurelab.operators import evaluation, models, reduction, runs
 from featurelab.operators.split import stratified_split
+from featurelab.session import wide_rows
 from featurelab.sources.merge import merge_into
 from featurelab.streaming import monitors
 
@@ -265,3 +266,28 @@ def test_created_table_round_trips_appends(spark):
     back = spark.read.schema(urls_schema()).parquet(path).orderBy("url_id").collect()
     assert [(r["url_id"], r["label"], r["urllen"], r["argpathratio"], r["querylength"]) for r in back] == \
         [(1, 1, 12.0, INF, None), (2, 0, None, 0.5, None)]
+
+
+def test_a_fit_orders_only_the_rows_it_may_take(spark):
+    """The limit gets about as many rows as it keeps, and keeps the same as over the whole table."""
+    rows = spark.range(0, 40_000, 1, 16).withColumnRenamed("id", "url_id")
+    taken = models.fitting_rows(rows, 500)
+    found = sorted(r["url_id"] for r in taken.collect())
+    assert found == sorted(r["url_id"] for r in rows.orderBy(F.xxhash64("url_id"), "url_id").limit(500).collect())
+    assert "Filter" in taken._jdf.queryExecution().optimizedPlan().toString()
+    few = spark.createDataFrame([(7,), (7,), (None,)], "url_id long")
+    assert models.fitting_rows(few, 2).count() == 2 and models.fitting_rows(few).count() == 3
+
+
+def test_scaling_of_many_partitions_equals_one_over_all_values(spark):
+    """Moments merge exactly across partitions, far from zero and with gaps, and leave the setting for other plans alone."""
+    rng = np.random.default_rng(3)
+    x = 1e6 + rng.normal(size=900)
+    rows = spark.createDataFrame([(float(v) if i % 7 else None, 2.5) for i, v in enumerate(x)], "a double, b double").repartition(9)
+    before = spark.conf.get("spark.sql.codegen.wholeStage")
+    with wide_rows(spark):
+        assert spark.conf.get("spark.sql.codegen.wholeStage") == "false"
+        scaling = reduction.fit_scaling(rows, ["a", "b"], ddof=1)
+    assert spark.conf.get("spark.sql.codegen.wholeStage") == before
+    there = x[np.arange(900) % 7 > 0]
+    assert np.allclose(scaling.means, [there.mean(), 2.5], rtol=1e-13) and np.allclose(scaling.scales, [there.std(ddof=1), 0.0], rtol=1e-9)
