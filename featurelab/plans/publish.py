@@ -11,9 +11,9 @@ from featurelab.operators.cleaning import filter_valid_labels, sparse_columns
 from featurelab.operators.ingest import align_schema
 from featurelab.plans.shared import clean_urls, urls
 from featurelab.schema import FEATURES, ID, LABEL, LOAD_TIME, SOURCE_FILE, urls_schema
-from featurelab.session import lasting_path
+from featurelab.session import lasting_path, wide_rows
 from featurelab.sources.csv import read_feature_csv, write_clean_csv
-from featurelab.sources.tables import recreate_table, replace_folder, table_stamp
+from featurelab.sources.tables import recreate_table, replace_folder, table_stamp, write_snapshot
 
 
 def _counts(df: DataFrame, dataset: str, features: list[str]) -> DataFrame:
@@ -52,9 +52,13 @@ def publish_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _acceptable(rows: DataFrame) -> DataFrame:
-    """Rows with an id and a label of 0 or 1; of several rows with the same id only one is taken."""
+    """Rows with an id and a label of 0 or 1; of several rows with the same id only one is taken.
+
+    The repeated ids are written first: only then is it known how few they are, so that whole rows
+    needn't be shuffled to meet them.
+    """
     valid = filter_valid_labels(rows).where(F.col(ID).isNotNull())
-    repeated = valid.groupBy(ID).count().where("count > 1").select(ID)
+    repeated = rows.sparkSession.read.parquet(write_snapshot(valid.groupBy(ID).count().where("count > 1").select(ID), "repeated_ids"))
     return valid.join(repeated, ID, "left_anti").unionByName(valid.join(repeated, ID, "left_semi").dropDuplicates([ID]))
 
 
@@ -69,7 +73,8 @@ def rebuild_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for name, source in filled.items():
         table = recreate_table(spark, name, schema)
-        align_schema(_acceptable(source), schema).write.insertInto(table)
+        with wide_rows(spark):
+            align_schema(_acceptable(source), schema).write.insertInto(table)
         stored = spark.table(table)
         rows.append((name, len(stored.columns), stored.count()))
     return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
