@@ -291,3 +291,13 @@ def test_scaling_of_many_partitions_equals_one_over_all_values(spark):
     assert spark.conf.get("spark.sql.codegen.wholeStage") == before
     there = x[np.arange(900) % 7 > 0]
     assert np.allclose(scaling.means, [there.mean(), 2.5], rtol=1e-13) and np.allclose(scaling.scales, [there.std(ddof=1), 0.0], rtol=1e-9)
+
+
+def test_repeated_ids_are_known_before_whole_rows_meet_them(spark):
+    """One row is taken per id, and the plan for whole rows no longer counts ids itself."""
+    from featurelab.plans.publish import _acceptable
+
+    rows = spark.createDataFrame([(1, 0, 0.5), (2, 1, 0.5), (2, 0, 0.7), (3, 5, 0.1), (None, 1, 0.2)], "url_id long, label short, a double")
+    taken = _acceptable(rows)
+    assert sorted(r["url_id"] for r in taken.collect()) == [1, 2]
+    assert "count(1)" not in taken._jdf.queryExecution().optimizedPlan().toString()
