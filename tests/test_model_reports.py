@@ -45,6 +45,11 @@ def test_scatter_and_loadings_follow_the_components(spark, sf001, scaled, compon
     assert set(top) == set(scaled.columns[np.argsort(-np.abs(vectors[:, 0]))[:5]])
 
 
+def test_scatter_reads_the_stored_scores(spark, sf001):
+    files = modelling.pca_scatter(spark, sf001).inputFiles()
+    assert files and all("/pca_scores_python-" in f for f in files)
+
+
 def test_column_profile_counts_present_values(spark, sf001):
     raw = pd.read_parquet(f"{sf001}/urls.parquet")
     got = {r[1]: r[-1] for r in audit.column_profile(spark, sf001).collect()}
