@@ -48,3 +48,17 @@ def test_kernel_svm_reaches_the_least_hinge_loss(spark, monkeypatch):
     predicted = {r["url_id"]: r["prediction"] for r in fitted.transform(train).collect()}
     right = np.mean([predicted[i] == b for i, b in enumerate(y)])
     assert right > 0.9
+
+
+def test_forest_looks_for_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(400).selectExpr("id url_id", "smallint(id % 2) label", "array(double(id % 2), double(id)) scores")
+    train = models.as_vectors(rows.mapInArrow(count, rows.schema), array_col="scores")
+    models.fit_forest(train, trees=2, max_depth=2)
+    assert seen.value == 2 * 400  # once for the bound on their hashes, once for the rows
