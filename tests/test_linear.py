@@ -62,3 +62,20 @@ def test_forest_looks_for_its_rows_once(spark):
     train = models.as_vectors(rows.mapInArrow(count, rows.schema), array_col="scores")
     models.fit_forest(train, trees=2, max_depth=2)
     assert seen.value == 2 * 400  # once for the bound on their hashes, once for the rows
+
+
+def test_fit_over_a_large_table_reaches_the_optimum_in_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(20_000, 3))
+    y = rng.random(20_000) < 1 / (1 + np.exp(-(x @ [2.0, -1.0, 0.5] + 0.3)))
+    rows = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(x, y)], "cells array<double>, y double").repartition(5)
+    want = linear.fit_newton(rows, 3, linear.log_loss)
+    whole, run = [], linear.merged
+    monkeypatch.setattr(linear, "merged", lambda df, *a: whole.append(df is rows) or run(df, *a))
+    assert np.allclose(linear.fit_all_rows(rows, 3, linear.log_loss, first=4000), want, atol=1e-8)
+    assert 1 < sum(whole) <= 4
+
+
+def test_fit_over_a_large_table_with_a_rare_class(spark):
+    rows = spark.range(6000).selectExpr("array(double(id % 10)) cells", "double(id % 1500 = 9) y")
+    assert np.allclose(linear.fit_all_rows(rows, 1, linear.log_loss, first=600), linear.fit_newton(rows, 1, linear.log_loss), atol=1e-6)
