@@ -50,6 +50,16 @@ def test_scatter_reads_the_stored_scores(spark, sf001):
     assert files and all("/pca_scores_python-" in f for f in files)
 
 
+def test_feature_importance_writes_no_component_scores(spark, sf001, monkeypatch):
+    written, write = [], modelling.write_snapshot
+    monkeypatch.setattr(modelling, "_INPUTS", {})
+    monkeypatch.setattr(modelling, "write_snapshot", lambda df, name: written.append(name) or write(df, name))
+    assert modelling.feature_importance(spark, sf001).count() == 15 and not written
+    for _ in range(2):
+        modelling.pca_project(spark, sf001)
+    assert written == ["pca_scores_python"]
+
+
 def test_column_profile_counts_present_values(spark, sf001):
     raw = pd.read_parquet(f"{sf001}/urls.parquet")
     got = {r[1]: r[-1] for r in audit.column_profile(spark, sf001).collect()}
