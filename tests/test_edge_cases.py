@@ -69,6 +69,22 @@ def test_dedup_keeps_first_id_and_nulls_match(spark):
     assert audit.duplicate_group_count(df, ["label", "a", "b"]).first()["duplicate_rows"] == 2
 
 
+def test_cleaning_reads_only_features_with_gaps_again(spark):
+    rows = [(1, 0, None, 5.0), (2, 0, None, 5.0), (3, 1, 1.0, 6.0), (4, 1, 3.0, 7.0), (5, None, 3.0, 7.0)]
+    raw = spark.createDataFrame(rows, "url_id long, label smallint, a double, b double")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return x
+
+    deduped, kept, medians, log = cleaning.clean_feature_table(raw, lambda df: df.withColumn("b", counted("b")), ["a", "b"])
+    assert read.value == 0 and kept == ["a", "b"] and medians == {"a": 3.0}
+    assert [(x["rows_before"], x["rows_after"]) for x in log] == [(5, 5), (5, 4), (4, 4), (4, 4), (4, 3)]
+    assert {r["url_id"]: r["a"] for r in cleaning.finish_cleaning(deduped, kept, medians).collect()} == {1: 3.0, 3: 1.0, 4: 3.0}
+
+
 def test_median_then_infinity_repair(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (INF,), (None,)], "x double")
     medians = cleaning.collect_medians(df, ["x"])
